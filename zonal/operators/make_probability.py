@@ -43,7 +43,8 @@ def _with_inputs(rows: DataFrame, rates: DataFrame, base: float) -> DataFrame:
         "*",
         logit(rate).alias("_rate_logit"),
         (F.col("shot_dist") * F.col("shot_dist")).alias("_dist_sq"),
-        F.log1p(F.col("close_def_dist")).alias("_log_def"),
+        # Recorded distances can be slightly negative; clamp before the log.
+        F.log1p(F.greatest(F.col("close_def_dist"), F.lit(0.0))).alias("_log_def"),
     )
 
 

@@ -250,7 +250,7 @@ def zone_fit_convergence(shots: DataFrame, k: int = 4) -> DataFrame:
         F.first("passes").alias("passes"),
         F.first("converged").alias("converged"),
     )
-    distinct = points.groupBy("player_name", *FEATURES).agg().groupBy("player_name").agg(
+    distinct = points.select("player_name", *FEATURES).distinct().groupBy("player_name").agg(
         F.count(F.lit(1)).alias("distinct_points")
     )
     return per_player.join(distinct, "player_name").select(
