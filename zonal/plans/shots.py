@@ -391,3 +391,128 @@ def cluster_means_2dp(shots: DataFrame, model: KMeansModel) -> DataFrame:
     from zonal.operators.profile import means_2dp
 
     return means_2dp(assigned_points(shots, model), model.k, FEATURES)
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# Plain SQL (DuckDB dialect) over the tables registered under their names,
+# stating what the fixed-model and cleaning jobs return.  The tests run each
+# statement and compare it with the Spark job.
+
+
+def _labeled_shots_sql(model: str = "shots_default") -> str:
+    """CTEs ``model``, ``labeled`` (every shot with its nearest centroid) and ``points``."""
+    return f"""model AS (
+    SELECT DISTINCT cluster_id, centroid FROM zone_centroid WHERE model_name = '{model}'
+),
+labeled AS (
+    SELECT s.*,
+           CASE WHEN isfinite(s.shot_dist) AND isfinite(s.close_def_dist) AND isfinite(s.shot_clock) THEN (
+               SELECT m.cluster_id FROM model m
+               ORDER BY ((s.shot_dist - m.centroid[1]) * (s.shot_dist - m.centroid[1])
+                         + (s.close_def_dist - m.centroid[2]) * (s.close_def_dist - m.centroid[2]))
+                         + (s.shot_clock - m.centroid[3]) * (s.shot_clock - m.centroid[3]),
+                        m.cluster_id
+               LIMIT 1)
+           END AS cluster_id
+    FROM shot_log s
+),
+points AS (
+    SELECT * FROM labeled WHERE cluster_id IS NOT NULL
+)"""
+
+
+PLAYER_SHOTS_SQL = f"SELECT * FROM shot_log WHERE player_name = '{DEFAULT_PLAYER}'"
+
+SHOT_FEATURE_PROJECTION_SQL = "SELECT shot_dist, close_def_dist, shot_clock FROM shot_log"
+
+# "Neither null nor NaN" is spelled finite-or-infinite: a NaN test in a WHERE
+# clause pushed into the Parquet scan does not hold in every engine.
+COMPLETE_SHOT_POINTS_SQL = """SELECT shot_dist, close_def_dist, shot_clock FROM shot_log
+WHERE (isfinite(shot_dist) OR isinf(shot_dist))
+  AND (isfinite(close_def_dist) OR isinf(close_def_dist))
+  AND (isfinite(shot_clock) OR isinf(shot_clock))"""
+
+ASSIGN_SHOTS_SQL = f"""WITH {_labeled_shots_sql()}
+SELECT game_id, shot_number, player_id, player_name, ingested_at, cluster_id FROM labeled"""
+
+CLUSTER_MEMBERS_SQL = f"""WITH {_labeled_shots_sql()}
+SELECT game_id, shot_number, player_id, shot_dist, close_def_dist, shot_clock FROM points WHERE cluster_id = 0"""
+
+SHOT_CENTROID_DISTANCES_SQL = """WITH model AS (
+    SELECT DISTINCT cluster_id, centroid FROM zone_centroid WHERE model_name = 'shots_default'
+)
+SELECT s.game_id, s.shot_number, s.player_id, m.cluster_id,
+       sqrt(((s.shot_dist - m.centroid[1]) * (s.shot_dist - m.centroid[1])
+             + (s.close_def_dist - m.centroid[2]) * (s.close_def_dist - m.centroid[2]))
+             + (s.shot_clock - m.centroid[3]) * (s.shot_clock - m.centroid[3])) AS distance
+FROM shot_log s JOIN model m ON isfinite(s.shot_dist) AND isfinite(s.close_def_dist) AND isfinite(s.shot_clock)"""
+
+CLUSTER_SIZES_SQL = f"""WITH {_labeled_shots_sql()}
+SELECT m.cluster_id, count(p.cluster_id) AS n
+FROM model m LEFT JOIN points p ON p.cluster_id = m.cluster_id
+GROUP BY m.cluster_id"""
+
+CLUSTER_FEATURE_SUMS_SQL = f"""WITH {_labeled_shots_sql()}
+SELECT m.cluster_id,
+       round(sum(p.shot_dist::DECIMAL(38, 12)), 2)::DOUBLE AS shot_dist,
+       round(sum(p.close_def_dist::DECIMAL(38, 12)), 2)::DOUBLE AS close_def_dist,
+       round(sum(p.shot_clock::DECIMAL(38, 12)), 2)::DOUBLE AS shot_clock
+FROM model m LEFT JOIN points p ON p.cluster_id = m.cluster_id
+GROUP BY m.cluster_id"""
+
+CLUSTER_MEANS_2DP_SQL = f"""WITH {_labeled_shots_sql()}
+SELECT m.cluster_id, count(p.cluster_id) AS n,
+       round(round(sum(p.shot_dist::DECIMAL(38, 12)), 2) / count(p.cluster_id), 2)::DOUBLE AS shot_dist,
+       round(round(sum(p.close_def_dist::DECIMAL(38, 12)), 2) / count(p.cluster_id), 2)::DOUBLE AS close_def_dist,
+       round(round(sum(p.shot_clock::DECIMAL(38, 12)), 2) / count(p.cluster_id), 2)::DOUBLE AS shot_clock
+FROM model m LEFT JOIN points p ON p.cluster_id = m.cluster_id
+GROUP BY m.cluster_id"""
+
+CENTROID_UPDATE_SQL = f"""WITH {_labeled_shots_sql()}
+SELECT m.cluster_id,
+       coalesce(round(sum(p.shot_dist::DECIMAL(38, 12)) / count(p.cluster_id), 4)::DOUBLE, any_value(m.centroid[1])) AS shot_dist,
+       coalesce(round(sum(p.close_def_dist::DECIMAL(38, 12)) / count(p.cluster_id), 4)::DOUBLE, any_value(m.centroid[2])) AS close_def_dist,
+       coalesce(round(sum(p.shot_clock::DECIMAL(38, 12)) / count(p.cluster_id), 4)::DOUBLE, any_value(m.centroid[3])) AS shot_clock,
+       count(p.cluster_id) AS n
+FROM model m LEFT JOIN points p ON p.cluster_id = m.cluster_id
+GROUP BY m.cluster_id"""
+
+ZONE_INERTIA_SQL = f"""WITH {_labeled_shots_sql()}
+SELECT m.cluster_id, count(p.cluster_id) AS n,
+       coalesce(sum(((p.shot_dist - m.centroid[1]) * (p.shot_dist - m.centroid[1])
+                     + (p.close_def_dist - m.centroid[2]) * (p.close_def_dist - m.centroid[2]))
+                     + (p.shot_clock - m.centroid[3]) * (p.shot_clock - m.centroid[3])), 0.0) AS sse,
+       sum(((p.shot_dist - m.centroid[1]) * (p.shot_dist - m.centroid[1])
+            + (p.close_def_dist - m.centroid[2]) * (p.close_def_dist - m.centroid[2]))
+            + (p.shot_clock - m.centroid[3]) * (p.shot_clock - m.centroid[3])) / count(p.cluster_id) AS mean_sq
+FROM model m LEFT JOIN points p ON p.cluster_id = m.cluster_id
+GROUP BY m.cluster_id"""
+
+SHOT_FEATURE_AUDIT_SQL = """WITH complete AS (
+    SELECT count(*) FILTER (WHERE isfinite(shot_dist) AND isfinite(close_def_dist) AND isfinite(shot_clock)) AS complete
+    FROM shot_log
+),
+audited AS (
+    SELECT 'shot_dist' AS feature, shot_dist AS x FROM shot_log
+    UNION ALL SELECT 'close_def_dist', close_def_dist FROM shot_log
+    UNION ALL SELECT 'shot_clock', shot_clock FROM shot_log
+    UNION ALL SELECT 'touch_time', touch_time FROM shot_log
+)
+SELECT feature, count(*) AS rows,
+       count(*) FILTER (WHERE x IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(x)) AS nans,
+       count(*) FILTER (WHERE isinf(x)) AS infinities,
+       count(*) FILTER (WHERE isfinite(x) AND x < 0) AS negatives,
+       any_value(complete) AS complete
+FROM audited, complete
+GROUP BY feature"""
+
+PLAYER_NAME_VARIANTS_SQL = """WITH spellings AS (
+    SELECT player_name, lower(regexp_replace(player_name, '^\\s+|\\s+$', '', 'g')) AS name_key, count(*) AS shots
+    FROM shot_log WHERE player_name IS NOT NULL
+    GROUP BY player_name
+)
+SELECT player_name, name_key, shots, count(*) OVER (PARTITION BY name_key) AS spellings
+FROM spellings
+QUALIFY count(*) OVER (PARTITION BY name_key) >= 2"""

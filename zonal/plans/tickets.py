@@ -209,3 +209,96 @@ def heavy_hitter_locations(tickets: DataFrame, model: KMeansModel, share: float
         .filter(F.col("n") >= F.lit(share) * F.col("_total"))
         .select("cluster_id", *CODES, F.col("n").cast("double").alias("n_est"))
     )
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# Plain SQL (DuckDB dialect) over the tables registered under their names,
+# stating what the cleaning, fixed-model and audit jobs return.  The tests run
+# each statement and compare it with the Spark job.
+
+BLACK_SPELLINGS_SQL = "(" + ", ".join(f"'{c}'" for c in BLACK_SPELLINGS) + ")"
+
+
+def _labeled_tickets_sql(model: str = "tickets_default", black_only: bool = True) -> str:
+    """CTEs ``model``, ``labeled`` (tickets with their nearest centroid) and ``points``."""
+    where = f"WHERE t.vehicle_color IN {BLACK_SPELLINGS_SQL}" if black_only else ""
+    return f"""model AS (
+    SELECT DISTINCT cluster_id, centroid FROM zone_centroid WHERE model_name = '{model}'
+),
+labeled AS (
+    SELECT t.*,
+           CASE WHEN t.street_code1 IS NOT NULL AND t.street_code2 IS NOT NULL AND t.street_code3 IS NOT NULL THEN (
+               SELECT m.cluster_id FROM model m
+               ORDER BY ((t.street_code1::DOUBLE - m.centroid[1]) * (t.street_code1::DOUBLE - m.centroid[1])
+                         + (t.street_code2::DOUBLE - m.centroid[2]) * (t.street_code2::DOUBLE - m.centroid[2]))
+                         + (t.street_code3::DOUBLE - m.centroid[3]) * (t.street_code3::DOUBLE - m.centroid[3]),
+                        m.cluster_id
+               LIMIT 1)
+           END AS cluster_id
+    FROM parking_ticket t {where}
+),
+points AS (
+    SELECT * FROM labeled WHERE cluster_id IS NOT NULL
+),
+frequency AS (
+    SELECT cluster_id, street_code1, street_code2, street_code3, count(*) AS n
+    FROM points GROUP BY ALL
+)"""
+
+
+BLACK_CAR_TICKETS_SQL = f"SELECT * FROM parking_ticket WHERE vehicle_color IN {BLACK_SPELLINGS_SQL}"
+
+COMPLETE_TICKET_POINTS_SQL = f"""SELECT street_code1, street_code2, street_code3 FROM parking_ticket
+WHERE vehicle_color IN {BLACK_SPELLINGS_SQL}
+  AND street_code1 IS NOT NULL AND street_code2 IS NOT NULL AND street_code3 IS NOT NULL"""
+
+ASSIGN_TICKETS_SQL = f"""WITH {_labeled_tickets_sql(black_only=False)}
+SELECT summons_number, vehicle_color, received_at, cluster_id FROM labeled"""
+
+LOCATION_FREQUENCY_SQL = f"""WITH {_labeled_tickets_sql()}
+SELECT cluster_id, street_code1, street_code2, street_code3, n FROM frequency"""
+
+DISTINCT_LOCATIONS_SQL = f"""WITH {_labeled_tickets_sql()}
+SELECT cluster_id, count(*) AS locations FROM frequency GROUP BY cluster_id"""
+
+PEAK_LOCATION_FREQUENCY_SQL = f"""WITH {_labeled_tickets_sql()}
+SELECT cluster_id, max(n) AS peak FROM frequency GROUP BY cluster_id"""
+
+CLUSTER_DENSITY_SQL = f"""WITH {_labeled_tickets_sql()}
+SELECT cluster_id, sum(n)::BIGINT AS tickets, count(*) AS locations, max(n) AS peak,
+       round(sum(n)::DOUBLE / (max(n)::DOUBLE * count(*)::DOUBLE), 6) AS score
+FROM frequency GROUP BY cluster_id"""
+
+TOP_TICKET_LOCATIONS_SQL = f"""WITH {_labeled_tickets_sql()},
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY cluster_id ORDER BY n DESC, street_code1, street_code2, street_code3) AS rank,
+           sum(n) OVER (PARTITION BY cluster_id) AS total
+    FROM frequency
+)
+SELECT cluster_id, rank::INTEGER AS rank, street_code1, street_code2, street_code3, n, n / total AS share
+FROM ranked WHERE rank <= 10"""
+
+VEHICLE_COLOR_SPELLINGS_SQL = f"""SELECT vehicle_color, count(*) AS tickets,
+       count(*) FILTER (WHERE street_code1 IS NOT NULL AND street_code2 IS NOT NULL AND street_code3 IS NOT NULL) AS complete,
+       coalesce(vehicle_color IN {BLACK_SPELLINGS_SQL}, false) AS accepted
+FROM parking_ticket GROUP BY vehicle_color"""
+
+TICKET_CODE_AUDIT_SQL = f"""WITH flagged AS (
+    SELECT *, coalesce(vehicle_color IN {BLACK_SPELLINGS_SQL}, false) AS black,
+           street_code1 IS NOT NULL AND street_code2 IS NOT NULL AND street_code3 IS NOT NULL AS complete
+    FROM parking_ticket
+),
+codes AS (
+    SELECT 'street_code1' AS feature, street_code1 AS code, black, complete FROM flagged
+    UNION ALL SELECT 'street_code2', street_code2, black, complete FROM flagged
+    UNION ALL SELECT 'street_code3', street_code3, black, complete FROM flagged
+)
+SELECT feature, count(*) AS rows,
+       count(*) FILTER (WHERE code IS NULL) AS nulls,
+       count(*) FILTER (WHERE code = 0) AS zeros,
+       count(*) FILTER (WHERE black) AS black_rows,
+       count(*) FILTER (WHERE black AND code IS NULL) AS black_nulls,
+       count(*) FILTER (WHERE black AND complete) AS black_complete
+FROM codes GROUP BY feature"""
