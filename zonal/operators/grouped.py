@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.rounding import SUM_DECIMAL, exact_mean, round_half_away
@@ -197,12 +197,15 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _write_state(state: DataFrame, path: str, group: str, n_groups: int) -> int:
-    """Write a state table; returns its number of still active groups."""
-    obs = Observation()
-    observed = state.observe(obs, F.count_if(~F.col("done")).alias("active"))
-    _write(observed, path)
-    return int(obs.get["active"])
+def _write_state(state: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write a state table and read it back; returns it and its active group count.
+
+    The count scans the written table (one row per group) rather than
+    observing the write, so no session-wide observation state is left behind.
+    """
+    _write(state, path)
+    written = state.sparkSession.read.parquet(path)
+    return written, int(written.filter(~F.col("done")).count())
 
 
 def fit_by_group(
@@ -276,8 +279,7 @@ def fit_by_group(
             pass_no += 1
             run_passes += 1
             path = f"{state_dir}/pass={pass_no:05d}-{uuid.uuid4().hex}"
-            active_count = _write_state(nxt, path, group, n_groups)
-            state = spark.read.parquet(path)
+            state, active_count = _write_state(nxt, path)
     finally:
         for df in (pts, hot_pts, cold_pts):
             if df is not None:
