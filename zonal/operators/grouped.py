@@ -119,16 +119,24 @@ class _PassPlan:
         ]
 
     def aggregate(self, points: DataFrame, active: DataFrame, use_broadcast: bool) -> DataFrame:
+        """Per active group: its state row carried through plus the pass's sums.
+
+        Every active group has points (it was seeded from them), so the
+        aggregate has exactly one row per active group and the state needs no
+        second join.
+        """
         right = F.broadcast(active) if use_broadcast else active
-        labeled = points.join(right, self.group).select(self.group, self.label, *self.features)
-        return labeled.groupBy(self.group).agg(*self.aggs)
+        labeled = points.join(right, self.group).select(self.group, "centroids", "m", "passes", self.label, *self.features)
+        # The state columns are constant within a group; carrying them as extra
+        # grouping keys keeps the aggregate a hash aggregate.
+        return labeled.groupBy(self.group, "centroids", "m", "passes").agg(*self.aggs)
 
-    def advance_state(self, state: DataFrame, agg: DataFrame, use_broadcast: bool) -> DataFrame:
+    def advance_state(self, state: DataFrame, agg: DataFrame) -> DataFrame:
         """Next state of every group: active ones advance, frozen ones stay."""
-        right = F.broadcast(agg) if use_broadcast else agg
-        joined = state.join(right, self.group, "left")
-        with_means = joined.select(self.group, "centroids", "m", "passes", "converged", "done", *self.means)
-        return with_means.select(*self.advance)
+        flags = [F.lit(False).alias("converged"), F.lit(False).alias("done")]
+        with_means = agg.select(self.group, "centroids", "m", "passes", *flags, *self.means)
+        frozen = state.filter(F.col("done")).select(self.group, "centroids", "m", "passes", "converged", "done")
+        return with_means.select(*self.advance).unionByName(frozen)
 
 
 @dataclass
@@ -275,7 +283,7 @@ def fit_by_group(
                 agg = plan.aggregate(hot_pts, hot_active, True).unionByName(plan.aggregate(cold_pts, cold_active, False))
             else:
                 agg = plan.aggregate(pts, active, True)
-            nxt = plan.advance_state(state, agg, not use_split)
+            nxt = plan.advance_state(state, agg)
             pass_no += 1
             run_passes += 1
             path = f"{state_dir}/pass={pass_no:05d}-{uuid.uuid4().hex}"
