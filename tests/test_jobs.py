@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from bruteforce import first_distinct, lloyd
 from conftest import data_dir
@@ -90,3 +91,32 @@ def test_make_probability_beats_base_rate(spark):
     model_mse = sum((r["p_made"] - r["fgm"]) ** 2 for r in scored) / len(scored)
     base_mse = sum((train - r["fgm"]) ** 2 for r in scored) / len(scored)
     assert model_mse < base_mse
+
+
+def test_best_zone_tie_breaks(spark):
+    from zonal.plans.shots import best_zones
+
+    rows = [
+        # player, zone, rate, attempts: equal rates, more attempts wins
+        ("a", 0, 0.5, 2), ("a", 1, 0.5, 4), ("a", 2, None, 0),
+        # equal rate and attempts: lower zone wins
+        ("b", 3, 0.25, 4), ("b", 1, 0.25, 4),
+        # no attempts anywhere: lowest zone
+        ("c", 2, None, 0), ("c", 0, None, 0),
+    ]
+    df = spark.createDataFrame(
+        [(p, z, 1.0, 1.0, 1.0, a, a, 0, r) for p, z, r, a in rows],
+        "player_name string, cluster_id int, shot_dist double, close_def_dist double, shot_clock double, "
+        "n bigint, attempts bigint, hits bigint, hit_rate double",
+    )
+    got = {r["player_name"]: r["cluster_id"] for r in best_zones(df).collect()}
+    assert got == {"a": 1, "b": 1, "c": 0}
+
+
+def test_featured_best_zones_equal_per_player_rows(spark):
+    from zonal.constants import FEATURED_PLAYERS
+
+    path = data_dir("odd")
+    featured = runs.featured_best_zones(spark, path)
+    everyone = runs.best_zone_per_player(spark, path).filter(F.col("player_name").isin(list(FEATURED_PLAYERS)))
+    assert sorted(tuple(r) for r in featured.collect()) == sorted(tuple(r) for r in everyone.collect())
