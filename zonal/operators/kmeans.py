@@ -1,6 +1,6 @@
 """Lloyd's k-means over a DataFrame of points, one Spark job per pass.
 
-The fit contract:
+The fit rule:
 
 * assign every point to the nearest centroid by squared Euclidean distance,
   the lowest cluster id winning ties;

@@ -393,7 +393,7 @@ def cluster_means_2dp(shots: DataFrame, model: KMeansModel) -> DataFrame:
     return means_2dp(assigned_points(shots, model), model.k, FEATURES)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL statements of results
 #
 # Plain SQL (DuckDB dialect) over the tables registered under their names,
 # stating what the fixed-model and cleaning jobs return.  The tests run each

@@ -211,7 +211,7 @@ def heavy_hitter_locations(tickets: DataFrame, model: KMeansModel, share: float
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL statements of results
 #
 # Plain SQL (DuckDB dialect) over the tables registered under their names,
 # stating what the cleaning, fixed-model and audit jobs return.  The tests run
