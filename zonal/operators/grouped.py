@@ -19,6 +19,10 @@ Placement of the join:
   the broadcast path, and the remaining groups, none larger than the budget,
   are pre-partitioned by group once so each pass only moves the state rows.
 
+Labelling rows with their own group's final centroids (``GroupFit.label``)
+broadcasts the state under the same counted limit, so labelled tables are not
+shuffled either.
+
 After every pass the new state is written as Parquet into ``state_dir`` and
 read back, which cuts the lineage and lets a stopped run resume from the last
 committed pass.  Nothing is ever deleted: each pass writes a fresh folder and
@@ -147,11 +151,20 @@ class GroupFit:
     group: str
     features: tuple[str, ...]
     k: int
+    groups: int | None = None
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+
+    def _broadcast(self, use_broadcast: bool | None) -> bool:
+        # By default the state (one row per group) is broadcast when its
+        # counted size is within the limit, so labelled rows are never shuffled.
+        if use_broadcast is not None:
+            return use_broadcast
+        return self.groups is not None and self.groups <= self.broadcast_limit
 
-    def label(self, df: DataFrame, output: str = "cluster_id", use_broadcast: bool = False) -> DataFrame:
+    def label(self, df: DataFrame, output: str = "cluster_id", use_broadcast: bool | None = None) -> DataFrame:
         """Add each row's nearest own-group centroid (null if not finite or no model)."""
         st = self.state.select(self.group, "centroids")
-        right = F.broadcast(st) if use_broadcast else st
+        right = F.broadcast(st) if self._broadcast(use_broadcast) else st
         point = [F.col(f).cast("double") for f in self.features]
         joined = df.join(right, self.group, "left")
         cid = F.when(all_finite(point) & F.col("centroids").isNotNull(), nearest_own_centroid(point, self.k)).cast("int")
@@ -168,7 +181,7 @@ class GroupFit:
             "converged",
         )
 
-    def zones(self, points: DataFrame, use_broadcast: bool = False) -> DataFrame:
+    def zones(self, points: DataFrame, use_broadcast: bool | None = None) -> DataFrame:
         """One row per (group, cluster_id): centroid, n against final centroids, passes, converged."""
         labeled = self.label(points, "_cid", use_broadcast)
         counts = labeled.filter(F.col("_cid").isNotNull()).groupBy(self.group, F.col("_cid").alias("cluster_id")).agg(
@@ -292,7 +305,7 @@ def fit_by_group(
         for df in (pts, hot_pts, cold_pts):
             if df is not None:
                 df.unpersist()
-    return GroupFit(state, group, features, k)
+    return GroupFit(state, group, features, k, n_groups, broadcast_limit)
 
 
 def write_final(fit: GroupFit, zones: DataFrame, state_dir: str) -> DataFrame:
