@@ -89,3 +89,11 @@ def test_zones_count_every_point_once(spark):
         per_group[r["g"]] = per_group.get(r["g"], 0) + r["n"]
     for g in per_group:
         assert per_group[g] == sum(1 for r in rows if r[0] == g)
+
+
+def test_no_points_gives_no_zones(spark):
+    df = spark.createDataFrame([], "g string, t int, x double, y double, z double")
+    seeds = first_distinct_seeds_by_group(df, "g", FEATURES, ["t"], 4)
+    gf = fit_by_group(df.select("g", *FEATURES), "g", FEATURES, seeds, 4)
+    assert gf.state.count() == 0
+    assert gf.zones(df).count() == 0

@@ -25,7 +25,8 @@ shuffled either.
 
 After every pass the new state is written as Parquet into ``state_dir`` and
 read back, which cuts the lineage and lets a stopped run resume from the last
-committed pass.  Nothing is ever deleted: each pass writes a fresh folder and
+committed pass.  The state is partitioned by ``done``, so a pass reads only
+the groups still active and the loop's stop test is a folder listing.  Nothing is ever deleted: each pass writes a fresh folder and
 readers take the highest committed one.
 """
 
@@ -39,11 +40,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonal.functions.rounding import SUM_DECIMAL, exact_mean, round_half_away
 from zonal.functions.vectors import all_finite, nearest_index, squared_distance
 from zonal.operators.kmeans import FitRule
-from zonal.session import is_complete, list_dirs, scratch_path
+from zonal.session import exists, is_complete, list_dirs, scratch_path
 
 DEFAULT_BROADCAST_LIMIT = 200_000
 _PASS_DIR = re.compile(r"^pass=(\d{5})-[0-9a-f]+$")
@@ -218,15 +220,31 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _write_state(state: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write a state table and read it back; returns it and its active group count.
+def state_schema(group_field: T.StructField) -> T.StructType:
+    """Schema of a state table whose groups are keyed by ``group_field``."""
+    return T.StructType(
+        [
+            T.StructField(group_field.name, group_field.dataType, True),
+            T.StructField("centroids", T.ArrayType(T.ArrayType(T.DoubleType()))),
+            T.StructField("m", T.IntegerType()),
+            T.StructField("passes", T.IntegerType()),
+            T.StructField("converged", T.BooleanType()),
+            T.StructField("done", T.BooleanType()),
+        ]
+    )
+
+
+def _write_state(state: DataFrame, path: str, schema: T.StructType) -> tuple[DataFrame, bool]:
+    """Write a state table partitioned by ``done`` and read it back.
 
-    The count scans the written table (one row per group) rather than
-    observing the write, so no session-wide observation state is left behind.
+    Frozen and active groups land in separate folders: the next pass reads
+    only ``done=false`` (partition pruning), and whether any group is still
+    active is a folder listing rather than a Spark job.  Returns the table and
+    whether any group is active.
     """
-    _write(state, path)
-    written = state.sparkSession.read.parquet(path)
-    return written, int(written.filter(~F.col("done")).count())
+    spark = state.sparkSession
+    state.write.mode("errorifexists").partitionBy("done").parquet(path)
+    return spark.read.schema(schema).parquet(path), exists(spark, f"{path}/done=false")
 
 
 def fit_by_group(
@@ -254,24 +272,23 @@ def fit_by_group(
     state_dir = (state_dir or scratch_path(spark, "group-fit")).rstrip("/")
     pts = points.select(group, *[F.col(f).cast("double").alias(f) for f in features])
 
+    schema = state_schema(pts.schema[group])
     committed = _committed_passes(spark, state_dir)
     if committed:
         pass_no, path = committed[-1]
-        state = spark.read.parquet(path)
+        state, active = spark.read.schema(schema).parquet(path), exists(spark, f"{path}/done=false")
     else:
         pass_no = 0
         path = f"{state_dir}/pass={0:05d}-{uuid.uuid4().hex}"
-        _write(initial_state(seeds, group, features), path)
-        state = spark.read.parquet(path)
+        state, active = _write_state(initial_state(seeds, group, features), path, schema)
 
-    counts = state.agg(F.count(F.lit(1)).alias("g"), F.count_if(~F.col("done")).alias("a")).first()
-    n_groups, active_count = int(counts["g"]), int(counts["a"])
+    n_groups = int(state.count())
     hot_pts = cold_pts = None
     hot_keys = None
     use_split = n_groups > broadcast_limit
     run_passes = 0
     try:
-        if active_count and use_split:
+        if active and use_split:
             total = pts.count()
             parallelism = max(spark.sparkContext.defaultParallelism, 1)
             budget = task_rows or max(total // (4 * parallelism), 10_000)
@@ -285,10 +302,10 @@ def fit_by_group(
                 .repartition(shuffle_parts, group)
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
-        elif active_count:
+        elif active:
             pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
         plan = _PassPlan(group, features, k, rule)
-        while active_count and (stop_after is None or run_passes < stop_after):
+        while active and (stop_after is None or run_passes < stop_after):
             active = state.filter(~F.col("done")).select(group, "centroids", "m", "passes")
             if use_split:
                 hot_active = active.join(F.broadcast(hot_keys), group, "left_semi")
@@ -300,7 +317,7 @@ def fit_by_group(
             pass_no += 1
             run_passes += 1
             path = f"{state_dir}/pass={pass_no:05d}-{uuid.uuid4().hex}"
-            state, active_count = _write_state(nxt, path)
+            state, active = _write_state(nxt, path, schema)
     finally:
         for df in (pts, hot_pts, cold_pts):
             if df is not None:
