@@ -9,10 +9,10 @@ transpose, taken in blocks of n-gram columns.  Size bounds keep it small:
 * Of two linked classes, each has one of its rarest shared n-grams in common
   with the other, so only those few columns have to propose pairs.
 
-Groups of near copies can be very large, so pairs are not listed in full.  In each
-column one central class is compared with all others and links join components.
-Only classes that a column leaves outside its main component are then compared
-with every other class there.
+Groups of near copies can be very large, so pairs are not listed in full.  Every
+class is first compared with one central class, and links join components.  Only
+classes that share a rare column with another component are then multiplied with
+the classes around that column's centres, block by block.
 """
 
 from __future__ import annotations
@@ -30,7 +30,11 @@ from zonal.llm.tables import written
 from zonal.llm.words import SPACED, find_words, mix, text_blocks, window_hashes
 
 #: N-gram entries that one task of the column count holds at a time.
-ENTRIES_PER_TASK = 2_000_000
+ENTRIES_PER_TASK = 4_000_000
+#: Classes on either side of one block of the matrix product.
+CLASSES_PER_BLOCK = 1_000
+#: N-gram entries that are packed together.
+ENTRIES_PER_ROW_SET = 2_000_000
 #: Columns with as many classes or more count as equally frequent.
 MOST_COUNTED = (1 << 15) - 1
 _GRAM = np.uint64((1 << 48) - 1)
@@ -76,33 +80,51 @@ def text_classes(docs: DataFrame, length: int, doc_id: str, text: str) -> DataFr
     )
 
 
+def _packed(blocks: int, names: np.ndarray, values: np.ndarray, spread: np.ndarray) -> pa.RecordBatch:
+    """Pack (class, value) entries into one row for each block of ``spread``.
+
+    ``names`` are sorted, or at least in runs; ``spread`` is a 32-bit hash.
+    """
+    block = (spread * np.uint64(blocks)) >> np.uint64(32)
+    order = np.argsort(block, kind="stable")
+    block, names, values = block[order], names[order], values[order]
+    cuts = np.flatnonzero(np.diff(block)) + 1
+    rows = []
+    for at in zip([0, *cuts.tolist()], [*cuts.tolist(), len(block)]):
+        mine = names[slice(*at)]
+        starts = np.concatenate(([0], np.flatnonzero(np.diff(mine)) + 1))
+        counts = np.diff(np.append(starts, len(mine))).astype(np.uint32)
+        wide = values[slice(*at)].view(np.uint8).reshape(-1, 8)
+        # Values of 48 bits leave out their two empty bytes.
+        wide = wide if wide[:, 6:].any() else np.ascontiguousarray(wide[:, :6])
+        rows.append((int(block[at[0]]), mine[starts].tobytes(), counts.tobytes(), wide.tobytes()))
+    kinds = (pa.int32(), *[pa.binary()] * 3)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+        ["block", "keys", "counts", "entries"],
+    )
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The entries of packed rows: class keys and values."""
+    for batch in batches:
+        for row in zip(*(batch.column(i) for i in (1, 2, 3))):
+            keys, counts, entries = (x.as_py() for x in row)
+            counts = np.frombuffer(counts, np.uint32)
+            total = int(counts.sum())
+            wide = np.zeros((total, 8), np.uint8)
+            width = len(entries) // total
+            wide[:, :width] = np.frombuffer(entries, np.uint8).reshape(-1, width)
+            yield np.repeat(np.frombuffer(keys, np.int64), counts), wide.view(np.uint64).ravel()
+
+
 def _column_entries(length: int, blocks: int):
     """Map texts to packed matrix entries, one row per block of columns."""
 
     def packed(keys: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         grams = np.concatenate(sets) & _GRAM
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        block = ((grams >> np.uint64(16)) * np.uint64(blocks)) >> np.uint64(32)
-        order = np.argsort(block, kind="stable")
-        block, grams, owner = block[order], grams[order], owner[order]
-        cuts = np.flatnonzero(np.diff(block)) + 1
-        names = np.array(keys, np.int64)
-        rows = []
-        for at in zip([0, *cuts.tolist()], [*cuts.tolist(), len(block)]):
-            mine = owner[slice(*at)]
-            starts = np.concatenate(([0], np.flatnonzero(np.diff(mine)) + 1))
-            counts = np.diff(np.append(starts, len(mine))).astype(np.uint32)
-            six = grams[slice(*at)].view(np.uint8).reshape(-1, 8)[:, :6]
-            rows.append(
-                (int(block[at[0]]), names[mine[starts]].tobytes(), counts.tobytes(), six.tobytes())
-            )
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(column, kind)
-                for column, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))
-            ],
-            ["block", "keys", "counts", "grams"],
-        )
+        names = np.repeat(np.array(keys, np.int64), [len(s) for s in sets])
+        return _packed(blocks, names, grams, grams >> np.uint64(16))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -115,7 +137,7 @@ def _column_entries(length: int, blocks: int):
                 keys.append(key)
                 sets.append(grams)
                 held += len(grams)
-                if held >= ENTRIES_PER_TASK:
+                if held >= ENTRIES_PER_ROW_SET:
                     yield packed(keys, sets)
                     keys, sets, held = [], [], 0
         if sets:
@@ -124,69 +146,80 @@ def _column_entries(length: int, blocks: int):
     return entries
 
 
-def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep entries of columns with two classes or more, coded rarest first.
+def _shared_columns(blocks: int):
+    """Keep entries of columns with two classes or more, packed by class.
 
-    A code is the column's number of classes, up to MOST_COUNTED, above its
-    48-bit n-gram hash.  Columns that reach MOST_COUNTED are passed on as they
-    come, so that no column has to fit in memory.
+    A kept entry is the column's number of classes, up to MOST_COUNTED, above its
+    48-bit n-gram hash, so that a class's rarest n-grams sort first.  Columns that
+    reach MOST_COUNTED are passed on as they come: no column has to fit in memory.
     """
-    full = np.empty(0, np.uint64)
-
-    def coded(keys: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(keys, kind="stable")
-        keys, codes = keys[order], codes[order].astype(np.int64)
-        for low in range(0, len(keys), 1 << 20):
-            part = keys[low : low + (1 << 20)]
-            starts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1))
-            offsets = pa.array(np.append(starts, len(part)), pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, pa.array(codes[low : low + (1 << 20)]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part[starts]), lists], ["class_key", "codes"]
-            )
 
-    def settle(
-        grams: np.ndarray, keys: np.ndarray, last: bool
-    ) -> tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]:
-        nonlocal full
-        order = np.lexsort((keys, grams))
-        grams, keys = grams[order], keys[order]
-        fresh = np.ones(len(grams), bool)
-        fresh[1:] = (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])
-        grams, keys = grams[fresh], keys[fresh]
-        starts = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-        sizes = np.diff(np.append(starts, len(grams)))
-        count = np.repeat(sizes, sizes)
-        out = (count > 1) if last else (count >= MOST_COUNTED)
-        full = np.union1d(full, grams[starts[sizes >= MOST_COUNTED]])
-        codes = (np.minimum(count[out], MOST_COUNTED).astype(np.uint64) << np.uint64(48)) | grams[out]
-        done = list(coded(keys[out], codes)) if out.any() else []
-        return grams[~out], keys[~out], done
-
-    held_grams, held_keys, held, settled = [], [], 0, 0
-    for batch in batches:
-        for keys, counts, grams in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-            six = np.zeros((len(grams) // 6, 8), np.uint8)
-            six[:, :6] = np.frombuffer(grams, np.uint8).reshape(-1, 6)
-            grams = six.view(np.uint64).ravel()
-            keys = np.repeat(np.frombuffer(keys, np.int64), np.frombuffer(counts, np.uint32))
-            if len(full):
-                known = np.isin(grams, full)
-                if known.any():
-                    top = np.uint64(MOST_COUNTED << 48)
-                    yield from coded(keys[known], grams[known] | top)
-                    grams, keys = grams[~known], keys[~known]
-            held_grams.append(grams)
-            held_keys.append(keys)
-            held += len(grams)
-            if held > 2 * settled + ENTRIES_PER_TASK:
-                left, names, done = settle(
-                    np.concatenate(held_grams), np.concatenate(held_keys), False
-                )
-                yield from done
-                held_grams, held_keys, held, settled = [left], [names], len(left), len(left)
-    if held:
-        yield from settle(np.concatenate(held_grams), np.concatenate(held_keys), True)[2]
+    def coded(names: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(names, kind="stable")
+        names, codes = names[order], codes[order]
+        if len(names):
+            yield _packed(blocks, names, codes, mix(names.view(np.uint64)) >> np.uint64(32))
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = np.empty(0, np.uint64)
+        held, waiting, settled = [], 0, 0
+
+        def settle(last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            """Distinct entries that stay, then those that leave with their codes."""
+            nonlocal full
+            names, grams = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            order = np.lexsort((names, grams))
+            names, grams = names[order], grams[order]
+            fresh = np.ones(len(grams), bool)
+            fresh[1:] = (grams[1:] != grams[:-1]) | (names[1:] != names[:-1])
+            names, grams = names[fresh], grams[fresh]
+            starts = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+            sizes = np.diff(np.append(starts, len(grams)))
+            full = np.union1d(full, grams[starts[sizes >= MOST_COUNTED]])
+            count = np.repeat(sizes, sizes)
+            out = (count > 1) if last else (count >= MOST_COUNTED)
+            rank = np.minimum(count[out], MOST_COUNTED).astype(np.uint64) << np.uint64(48)
+            return names[~out], grams[~out], names[out], rank | grams[out]
+
+        for names, grams in _unpacked(batches):
+            if len(full) and (known := np.isin(grams, full)).any():
+                yield from coded(names[known], grams[known] | np.uint64(MOST_COUNTED << 48))
+                names, grams = names[~known], grams[~known]
+            held.append((names, grams))
+            waiting += len(grams)
+            if waiting > settled + ENTRIES_PER_TASK:
+                names, grams, *done = settle(False)
+                yield from coded(*done)
+                held.append((names, grams))
+                waiting = settled = len(grams)
+        if held:
+            yield from coded(*settle(True)[2:])
+
+    return shared
+
+
+def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the shared n-grams of each class together, rarest first."""
+    held = list(_unpacked(batches))
+    if not held:
+        return
+    names, codes = (np.concatenate(x) for x in zip(*held))
+    held.clear()
+    order = np.lexsort((codes, names))
+    names, codes = names[order], codes[order].view(np.int64)
+    fresh = np.ones(len(names), bool)
+    fresh[1:] = (names[1:] != names[:-1]) | (codes[1:] != codes[:-1])
+    names, codes = names[fresh], codes[fresh]
+    starts = np.append(np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1]))), len(names))
+    for low in range(0, len(starts) - 1, 2_000):
+        cut = starts[low : low + 2_001]
+        lists = pa.ListArray.from_arrays(
+            pa.array(cut - cut[0], pa.int32()), pa.array(codes[cut[0] : cut[-1]])
+        )
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names[cut[:-1]]), lists], ["class_key", "codes"]
+        )
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -202,88 +235,119 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _block_product(percent: int):
+    """Links between the visiting and the resident classes of one block.
+
+    The overlaps of a visitor with all residents add up column by column.
+    """
+
+    def product(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if len(visitors) and len(residents):
+            keys = residents["class_key"].to_numpy()
+            n = residents["n"].to_numpy()
+            lists = residents["codes"].combine_chunks()
+            codes = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(keys)), lists.value_lengths().to_numpy())
+            order = np.argsort(codes, kind="stable")
+            codes, owner = codes[order], owner[order]
+            for batch in visitors.to_batches():
+                for key, size, own in zip(*(batch[c] for c in ("class_key", "n", "codes"))):
+                    own = own.values.to_numpy()
+                    low, high = (np.searchsorted(codes, own, side) for side in ("left", "right"))
+                    many = high - low
+                    at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+                    overlap = np.bincount(owner[at], minlength=len(keys))
+                    near = 100 * overlap >= percent * (n + size.as_py() - overlap)
+                    found += [(key.as_py(), k) for k in keys[near].tolist() if k != key.as_py()]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return product
+
+
 def _class_links(sets: DataFrame, percent: int) -> DataFrame:
     """Component of every class that links with another: ``id``, ``root``."""
     needed = F.ceil(F.col("n") * percent / 100).cast("int")
     rarest = F.slice("codes", 1, F.size("codes") - needed + 1)
     columns = written(
         sets.select(
-            F.explode(rarest).alias("code"),
+            F.posexplode(rarest).alias("place", "code"),
             "class_key",
             "n",
-            (F.col("n") - F.size("codes")).alias("own"),
+            F.size("codes").alias("shared"),
         ),
         "rare-columns",
     )
-    sizes_fit = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    found = roots = None
-    grew = True
-    turn = 0
-    while True:
-        labelled = columns.withColumn("label", F.col("class_key"))
-        if roots is not None:
-            labelled = columns.join(
-                roots.select(F.col("id").alias("class_key"), "root"), "class_key", "left"
-            ).withColumn("label", F.coalesce("root", "class_key"))
-        # How many classes of a column lie outside its largest component.
-        outside = (
-            labelled.groupBy("code", "label")
-            .count()
-            .groupBy("code")
-            .agg(
-                F.max_by("label", F.struct("count", "label")).alias("main"),
-                F.sum("count").alias("classes"),
-                F.max("count").alias("inside"),
-            )
-            .filter("classes > inside")
-        )
-        side = lambda name: [
-            F.col("class_key").alias(name),
-            F.col("n").alias(f"n_{name}"),
-            F.col("label").alias(f"label_{name}"),
-        ]
-        last = False
-        if turn:
-            rest, classes = outside.agg(
-                F.sum((F.col("classes") - F.col("inside")) * F.col("classes")), F.sum("classes")
-            ).first()
-            if not rest:
-                break
-            last = rest <= 8 * classes or not grew
-        if last:
-            first = (
-                labelled.join(outside.select("code", "main"), "code")
-                .filter("label != main")
-                .select("code", *side("a"))
-            )
-        else:
-            # The class with the fewest n-grams of its own is closest to what a
-            # group was copied from; later turns try others.
-            by_chance = F.xxhash64("class_key", F.lit(turn))
-            order = by_chance if turn else F.struct("own", by_chance)
-            first = (
-                labelled.groupBy("code")
-                .agg(F.min_by(F.struct("class_key", "n", "label"), order).alias("centre"))
-                .select("code", "centre.*")
-                .select("code", *side("a"))
-            )
-        pairs = (
-            labelled.select("code", *side("b"))
-            .join(first, "code")
-            .filter("label_a != label_b")
-            .filter(sizes_fit)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
-        new = written(_linked(pairs, sets, percent), "links")
-        grew = not new.isEmpty()
-        if grew or found is None:
-            found = new if found is None else found.union(new)
-            roots = components(found)
-        if last:
-            break
-        turn += 1
-    return roots
+    # In each column, the class with the fewest n-grams of its own is closest to what
+    # the others were copied from.  Every class meets the one it meets most often.
+    order = F.struct(F.col("n") - F.col("shared"), F.xxhash64("class_key"))
+    centres = columns.groupBy("code").agg(F.min_by("class_key", order).alias("centre"))
+    homes = written(
+        columns.join(centres, "code")
+        .groupBy("class_key", "centre")
+        .count()
+        .groupBy("class_key")
+        .agg(F.max_by("centre", F.struct("count", "centre")).alias("home")),
+        "nearest-centres",
+    )
+    pairs = homes.filter("class_key != home").select(
+        F.col("class_key").alias("a"), F.col("home").alias("b")
+    )
+    links = written(_linked(pairs, sets, percent), "centre-links")
+    roots = components(links).select(F.col("id").alias("class_key"), "root")
+
+    # What is left are pairs in a column that are not in one component yet.
+    placed = homes.join(roots, "class_key", "left").select(
+        "class_key", "home", F.coalesce("root", "class_key").alias("label")
+    )
+    labelled = columns.join(placed, "class_key")
+    mixed = (
+        labelled.groupBy("code", "label")
+        .count()
+        .groupBy("code")
+        .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
+        .filter("labels > 1")
+        .select("code", "main")
+    )
+    mixed_rows = labelled.join(mixed, "code")
+    # An overlap is at most what a class has from its rarest shared n-gram on, which
+    # also bounds the size of the other class.
+    rest = F.col("shared") - F.col("place")
+    fits = (100 + percent) * rest >= percent * (F.col("n") + F.greatest("least_n", rest))
+    at_home = mixed_rows.groupBy("code", "home").agg(F.min("n").alias("least_n"))
+    visits = (
+        mixed_rows.filter("label != main")
+        .select("code", "class_key", "n", "shared", "place")
+        .join(at_home, "code")
+        .filter(fits)
+        .select("class_key", "home")
+        .distinct()
+    )
+    visits = written(visits, "visits")
+    parts = lambda rows, name: rows.groupBy("home").agg(
+        F.ceil(F.count("*") / CLASSES_PER_BLOCK).cast("int").alias(name)
+    )
+    grid = parts(homes, "rows").join(parts(visits, "columns"), "home")
+    cell = lambda name: F.pmod(F.xxhash64("class_key"), F.col(name)).cast("int")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    visitors = (
+        visits.join(grid, "home")
+        .select("class_key", "home", every("rows").alias("row"), cell("columns").alias("column"))
+        .join(sets, "class_key")
+    )
+    residents = (
+        homes.join(grid, "home")
+        .select("class_key", "home", cell("rows").alias("row"), every("columns").alias("column"))
+        .join(sets.toDF("class_key", "codes", "n"), "class_key")
+    )
+    block = ["home", "row", "column"]
+    rest_links = (
+        visitors.groupBy(block)
+        .cogroup(residents.groupBy(block))
+        .applyInArrow(_block_product(percent), "a long, b long")
+    )
+    return components(links.union(written(rest_links, "block-links")))
 
 
 def similar_documents(
@@ -311,19 +375,17 @@ def similar_documents(
     classes = documents.filter("class_key is not null").groupBy("class_key").agg(
         F.first("n_shingles").alias("n"), F.min("doc_id").alias("least_id")
     )
+    packed = "block int, keys binary, counts binary, entries binary"
     shared = (
         docs.select(text)
-        .mapInArrow(
-            _column_entries(length, blocks), "block int, keys binary, counts binary, grams binary"
-        )
+        .mapInArrow(_column_entries(length, blocks), packed)
         .repartitionById(blocks, F.col("block"))
-        .mapInArrow(_shared_columns, "class_key long, codes array<long>")
-        .groupBy("class_key")
-        .agg(F.flatten(F.collect_list("codes")).alias("codes"))
+        .mapInArrow(_shared_columns(blocks), packed)
+        .repartitionById(blocks, F.col("block"))
+        .mapInArrow(_assembled, "class_key long, codes array<long>")
     )
     sets = written(
         shared.join(classes.select("class_key", "n"), "class_key")
-        .withColumn("codes", F.array_sort(F.array_distinct("codes")))
         .filter(100 * F.size("codes") >= percent * F.col("n")),
         "shared-ngrams",
     )
