@@ -30,7 +30,7 @@ from zonal.llm.tables import written
 from zonal.llm.words import SPACED, find_words, mix, text_blocks, window_hashes
 
 #: N-gram entries that one task of the column count holds at a time.
-ENTRIES_PER_TASK = 4_000_000
+ENTRIES_PER_TASK = 3_000_000
 #: Classes on either side of one block of the matrix product.
 CLASSES_PER_BLOCK = 1_000
 #: N-gram entries that are packed together.
