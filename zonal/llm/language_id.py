@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -208,8 +209,8 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel | None, text: str
     """The rows whose text is in a recognised language, with all their columns."""
 
     @F.pandas_udf("boolean")
-    def known(texts):
+    def known(texts: pd.Series) -> pd.Series:
         names, _, doubtful = _predict(pa.array(texts, pa.string()), model)
-        return (np.array(names) != UNKNOWN) & ~np.array(doubtful, bool)
+        return pd.Series((np.array(names) != UNKNOWN) & ~np.array(doubtful, bool))
 
     return docs.filter(known(text))
