@@ -38,13 +38,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="zonal-test-run-")
-
-
-def data_dir(name: str) -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = os.path.join(root, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"{path} does not exist")
-    return path

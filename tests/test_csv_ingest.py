@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from zonal.plans.shots import read_shot_log
 from zonal.sources.csv_ingest import ingest_csv, read_feed
 
 SCHEMA = T.StructType(
@@ -63,3 +64,30 @@ def test_surrounding_spaces_are_kept(spark, scratch_dir):
     src = _write(f"{scratch_dir}/csv", LINES[:1] + ['9,1, BK ,1.0,2024-01-02,x'])
     row = read_feed(spark, src, SCHEMA).first()
     assert row["vehicle_color"] == " BK "
+
+
+def test_a_bad_field_leaves_the_rest_of_its_row(spark, scratch_dir):
+    src = _write(f"{scratch_dir}/csv", LINES)
+    rows = {r["summons_number"]: r["shot_dist"] for r in read_feed(spark, src, SCHEMA).collect()}
+    assert rows[2] == 2.0 and rows[4] == float("inf")
+    only = read_feed(spark, src, SCHEMA).select("summons_number", "shot_dist")
+    assert {r[0] for r in only.collect()} == set(rows)
+
+
+def test_files_with_another_column_order_are_an_error(spark, scratch_dir):
+    src = _write(f"{scratch_dir}/csv", ["Shot Dist,Street Code1", "1.5,7"])
+    with open(os.path.join(src, "part-1.csv"), "w") as fh:
+        fh.write("Street Code1,Shot Dist\n8,2.5\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_feed(spark, src, SCHEMA).collect()
+
+
+def test_the_content_tells_the_format(spark, scratch_dir):
+    spark.createDataFrame([(1, 2.5)], "summons_number long, shot_dist double").write.parquet(f"{scratch_dir}/table")
+    assert read_feed(spark, f"{scratch_dir}/table", SCHEMA).first()["shot_dist"] == 2.5
+
+
+def test_a_text_feature_is_named_in_the_error(spark, scratch_dir):
+    src = _write(f"{scratch_dir}/csv", ["SHOT_DIST,CLOSE_DEF_DIST,SHOT_CLOCK", "far,1.0,2.0", "near,2.0,3.0"])
+    with pytest.raises(ValueError, match="shot_dist"):
+        read_shot_log(spark, src)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bruteforce import first_distinct, lloyd
-from conftest import data_dir
+from sample_tables import data_dir
 from zonal.constants import BLACK_SPELLINGS, DEFAULT_PLAYER
 from zonal.plans import runs
 from zonal.sources.models import load_model

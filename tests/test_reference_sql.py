@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from sample_tables import data_dir
 from zonal.plans import runs, shots, tickets
 
 CASES = {

@@ -1,6 +1,6 @@
 """Rounding half away from zero, in Spark and in Python.
 
-Means are computed exactly: features are summed as decimals, so the result
+Means are computed exactly: features are summed as integers, so the result
 does not depend on how the rows are partitioned, and the decimal quotient is
 rounded with HALF_UP (away from zero).  Other rounded values (squared shifts,
 rates, scores) use ``sign(x) * floor(|x| * 10^p + 0.5) / 10^p`` on doubles,
@@ -10,6 +10,7 @@ which Python, the JVM and SQL engines evaluate identically.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,8 +40,17 @@ def round_half_away_py(x: float, places: int) -> float:
 
 
 def exact_sum(col: Column) -> Column:
-    """Aggregate: exact decimal sum of a double column."""
-    return F.sum(col.cast(SUM_DECIMAL))
+    """Aggregate: sum of a double column, exact to ten decimals of each value.
+
+    Whole part, first five and next five decimals add up as separate longs, which
+    is much faster than decimals.  Each has room for over 10^12 rows.
+    """
+    whole = F.floor(col)
+    decimals = F.rint((col - whole) * F.lit(1e10)).cast("long")
+    high, low = F.floor(decimals / F.lit(1e5)).cast("long"), decimals % F.lit(100_000)
+    total = lambda part: F.sum(part).cast("decimal(19,0)")
+    exact = total(whole) + total(high) * F.lit(Decimal("0.00001"))
+    return (exact + total(low) * F.lit(Decimal("1e-10"))).cast(SUM_DECIMAL)
 
 
 # Narrower operand types make Spark keep 20 fractional digits in the quotient

@@ -42,7 +42,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.functions.rounding import SUM_DECIMAL, exact_mean, round_half_away
+from zonal.functions.rounding import exact_mean, exact_sum, round_half_away
 from zonal.functions.vectors import all_finite, nearest_index, squared_distance
 from zonal.operators.kmeans import FitRule
 from zonal.session import exists, is_complete, list_dirs, scratch_path
@@ -92,7 +92,7 @@ class _PassPlan:
             hit = F.col("_cid") == F.lit(j)
             self.aggs.append(F.count_if(hit).alias(f"_n{j}"))
             for i in range(d):
-                self.aggs.append(F.sum(F.when(hit, point[i].cast(SUM_DECIMAL))).alias(f"_s{j}_{i}"))
+                self.aggs.append(exact_sum(F.when(hit, point[i])).alias(f"_s{j}_{i}"))
         # Means once per (cluster, coordinate), then the new state from them.
         self.means = [F.coalesce(F.col(f"_n{j}"), F.lit(0)).alias(f"_n{j}") for j in range(k)]
         for j in range(k):

@@ -29,7 +29,8 @@ from zonal.operators.grouped import GroupFit, fit_by_group, final_output, write_
 from zonal.operators.kmeans import FitRule, KMeansModel, fit
 from zonal.operators.profile import twice_rounded_means
 from zonal.operators.seeding import TooFewPointsError, first_distinct_seeds, first_distinct_seeds_by_group
-from zonal.sources.csv_ingest import read_feed
+from zonal.session import starts_with
+from zonal.sources.csv_ingest import read_feed, require_numeric_values
 from zonal.sources.tables import SHOT_LOG_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,8 @@ def read_shot_log(spark: SparkSession, path: str) -> DataFrame:
     """
     df = read_feed(spark, path, SHOT_LOG_SCHEMA, required=FEATURES)
     prepare.require_numeric(df, FEATURES)
+    if not starts_with(spark, path, b"PAR1"):
+        require_numeric_values(spark, path, FEATURES)
     return df
 
 

@@ -8,7 +8,6 @@ temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,14 +42,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/zonal/{name}-{uuid.uuid4().hex}"
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -60,11 +51,6 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    local = _local_path(path)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        return sorted(n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n)))
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -72,9 +58,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    local = _local_path(path)
-    if local is not None:
-        return os.path.exists(local)
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -82,3 +65,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into ``path`` committed (``_SUCCESS`` marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def starts_with(spark: SparkSession, path: str, magic: bytes) -> bool:
+    """True when the first data file at ``path``, a file or folder, begins with ``magic``."""
+    fs, jpath = _hadoop_fs(spark, path)
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() < len(magic) or status.getPath().getName()[0] in "._":
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            return bytes(stream.read() for _ in magic) == magic
+        finally:
+            stream.close()
+    return False

@@ -3,7 +3,7 @@
 The header of the input names the columns.  Names are matched to the declared
 schema case-insensitively, with spaces read as underscores ("Street Code1"
 is ``street_code1``); extra columns are ignored and a missing required column
-is an error.  The CSV parser runs in PERMISSIVE mode with a corrupt-record
+is an error, and so is a file whose header differs from the first one's.  The CSV parser runs in PERMISSIVE mode with a corrupt-record
 column, so a row whose numeric, date or timestamp field holds unparseable text
 keeps its raw line and goes to the quarantine table together with the name of
 its file, while every other row is typed in the same scan.  Strings keep
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonal.session import starts_with
+
 CORRUPT = "_corrupt_record"
 # Stand-in the parser gives an empty quoted field, so it is not read as null.
 _EMPTY_QUOTED = "\u0001"
-_NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.DecimalType)
 
 
 def normalise_name(name: str) -> str:
@@ -96,6 +97,9 @@ def read_typed_csv(
     header = header_columns(spark, path)
     read_schema, mapping = resolve_schema(header, schema, required)
     reader = spark.read.schema(read_schema).options(**csv_options())
+    if read_schema.names[:-1] == header:
+        # Every file's header is held against these names.
+        reader = reader.option("enforceSchema", "false")
     if multi_line:
         reader = reader.option("multiLine", "true")
     raw = reader.csv(path)
@@ -111,13 +115,18 @@ def read_typed_csv(
     return raw.select(*cols, F.col("_metadata.file_path").alias("_source_file"), F.col(CORRUPT))
 
 
-def require_numeric_columns(schema: T.StructType, features: Sequence[str]) -> None:
-    types = {f.name: f.dataType for f in schema.fields}
-    for c in features:
-        if c not in types:
-            raise ValueError(f"feature column {c!r} is missing")
-        if not isinstance(types[c], _NUMERIC):
-            raise ValueError(f"feature column {c!r} is not numeric ({types[c].simpleString()})")
+def require_numeric_values(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    """Raise an error that names a CSV column which has values but no number."""
+    raw = spark.read.options(**csv_options()).csv(path)
+    names = {normalise_name(c): c for c in raw.columns}
+    value = lambda c: F.nullif(F.trim(F.col(f"`{names[c.lower()]}`")), F.lit(""))
+    counts = raw.agg(
+        *(F.count(value(c)).alias(f"{c}_any") for c in columns),
+        *(F.count(value(c).try_cast("double")).alias(f"{c}_numeric") for c in columns),
+    ).first()
+    for c in columns:
+        if counts[f"{c}_any"] and not counts[f"{c}_numeric"]:
+            raise ValueError(f"feature column {c!r} is not numeric")
 
 
 def ingest_csv(
@@ -152,13 +161,13 @@ def read_feed(
 ) -> DataFrame:
     """Read a feed from Parquet or from CSV with a header and declared types.
 
-    CSV rows that do not parse are left out (``ingest_csv`` keeps them).
+    The first bytes of the data tell which it is.  A CSV field that does not parse
+    is null, and the rest of its row stays (``ingest_csv`` sets such rows aside).
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if starts_with(spark, path, b"PAR1"):
         df = spark.read.parquet(path)
         missing = [c for c in required if c not in df.columns]
         if missing:
             raise ValueError(f"input lacks column(s) {', '.join(missing)}")
         return df
-    parsed = read_typed_csv(spark, path, schema, required)
-    return parsed.filter(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    return read_typed_csv(spark, path, schema, required).select(*[f.name for f in schema.fields])
