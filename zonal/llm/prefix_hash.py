@@ -83,13 +83,13 @@ class PrefixHashes:
         size = min(WINDOW, self.length)
         whole = self.span(0, self.length)
         if not size:
-            return Fingerprint(0, whole, np.empty(0, np.int64))
+            return Fingerprint(0, whole, np.empty(0, np.uint32))
         sums = self.sums[0]
         windows = sums[size:] - sums[:-size]
         windows += (windows < 0) * _PRIME
         windows = _reduce(windows * _INVERSES[0].upto(len(windows)))
         mixed = (windows * 0x9E3779B1 ^ (windows >> 15)) & 0xFFFFFFFF
-        return Fingerprint(self.length, whole, np.unique(mixed)[:KEPT])
+        return Fingerprint(self.length, whole, np.unique(mixed.astype(np.uint32))[:KEPT])
 
 
 class Fingerprint:
