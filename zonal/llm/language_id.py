@@ -79,19 +79,23 @@ def train(examples: list[tuple[str, str]], seed: int = 0, steps: int = 300) -> L
     rng = np.random.default_rng(seed)
     languages = sorted({language for language, _ in examples})
     codes = codewords(len(languages), rng)
-    rows, target = [], []
+    cuts, target = [], []
     for language, text in examples:
-        cuts = [text]
+        cuts.append(text)
         for size in (25, 80, 250):
             if len(text) > size:
                 at = int(rng.integers(len(text) - size))
                 cuts.append(text[at : at + size])
-        rows += [_frequencies(cut) for cut in cuts]
-        target += [languages.index(language)] * len(cuts)
-    x = np.sqrt(np.array(rows, np.float32))
+        target += [languages.index(language)] * (len(cuts) - len(target))
+    # One matrix, filled and scaled in place, is all that training holds.
+    x = np.empty((len(cuts), FEATURES), np.float32)
+    common = np.zeros(FEATURES)
+    for row, cut in enumerate(cuts):
+        x[row] = _frequencies(cut)
+        common += np.sqrt(x[row])
     # The share of a trigram is weighed by how rare it is among all texts.
-    scale = 1 / np.sqrt(x.mean(axis=0) + 1e-3)
-    x = np.array(rows, np.float32) * scale
+    scale = (1 / np.sqrt(common / len(cuts) + 1e-3)).astype(np.float32)
+    x *= scale
     wanted = codes[target].astype(np.float32)
     share = 1 / np.bincount(target)[target]
     share = (share / share.sum()).astype(np.float32)[:, None]
@@ -113,7 +117,7 @@ def train(examples: list[tuple[str, str]], seed: int = 0, steps: int = 300) -> L
 
 def learn_languages(
     labelled: DataFrame,
-    per_language: int = 300,
+    per_language: int = 200,
     most_chars: int = 100_000,
     text: str = "text",
     lang: str = "lang",
