@@ -41,7 +41,7 @@ class Encoder(dict):
     joins such runs.
     """
 
-    most = 600_000
+    most = 250_000
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
