@@ -8,7 +8,8 @@ import random
 from pyspark.sql import functions as F
 
 from zonal.operators.kmeans import KMeansModel
-from zonal.sources.tables import SHOT_LOG_SCHEMA
+from zonal.plans.shots import kmeans_fit_shots
+from zonal.sources.tables import SHOT_LOG_SCHEMA, TICKET_PROBE_SCHEMA
 from zonal.streaming import jobs
 
 FEATURES = ("shot_dist", "close_def_dist", "shot_clock")
@@ -75,3 +76,46 @@ def test_daily_counts_leave_out_late_rows(spark, scratch_dir):
     rows = got.collect()
     assert sum(r["late"] for r in rows) == late
     assert sum(r["n"] for r in rows) == len(labeled) - late
+
+
+def test_a_closed_day_stays_as_it_is_after_a_restart(spark, scratch_dir):
+    folders = (f"{scratch_dir}/c", f"{scratch_dir}/o")
+    day = F.lit("2024-01-01").cast("date")
+    on_time = _shots(spark, 20, 0, 6).withColumn("game_date", day).withColumn("ingested_at", F.lit("2024-01-04 23:00:00").cast("timestamp"))
+    late = on_time.withColumn("ingested_at", F.lit("2024-01-05 00:00:00").cast("timestamp"))
+    run = lambda: jobs.stream_daily_zone_counts(spark, f"{scratch_dir}/in/*", SHOT_LOG_SCHEMA, MODEL, *folders)
+    _land(on_time, f"{scratch_dir}/in/f0")
+    before = {r["cluster_id"]: (r["n"], r["hits"], r["late"]) for r in run().collect()}
+    _land(late, f"{scratch_dir}/in/f1")
+    after = {r["cluster_id"]: (r["n"], r["hits"], r["late"]) for r in run().collect()}
+    assert after == {zone: (n, hits, n) for zone, (n, hits, _) in before.items()}
+
+
+def test_refits_wait_for_enough_points(spark, scratch_dir):
+    few, more = _shots(spark, 3, 1, 7), _shots(spark, 60, 10, 8)
+    run = lambda: jobs.stream_refit_zones(spark, f"{scratch_dir}/in/*", SHOT_LOG_SCHEMA, f"{scratch_dir}/c", f"{scratch_dir}/o")
+    _land(few, f"{scratch_dir}/in/f0")
+    assert run().count() == 0
+    _land(more, f"{scratch_dir}/in/f1")
+    assert sorted(run().collect()) == sorted(kmeans_fit_shots(few.unionByName(more)).collect())
+
+
+def test_restarted_probes_keep_the_first_fit(spark, scratch_dir):
+    def tickets(shift):
+        rows = [(i, "BK", shift + i % 7, i % 5, i % 3, dt.datetime(2024, 1, 1)) for i in range(60)]
+        return spark.createDataFrame(
+            rows, "summons_number long, vehicle_color string, street_code1 int, street_code2 int, street_code3 int, received_at timestamp"
+        )
+
+    def answers(shift):
+        args = (TICKET_PROBE_SCHEMA, tickets(shift), f"{scratch_dir}/c", f"{scratch_dir}/o")
+        return {r["probe_id"]: tuple(r)[1:] for r in jobs.stream_probe_scores(spark, f"{scratch_dir}/in/*", *args).collect()}
+
+    def land(probe_id):
+        values = {"probe_id": probe_id, "street_code1": 3, "street_code2": 2, "street_code3": 1}
+        _land(spark.createDataFrame([tuple(values.get(f.name) for f in TICKET_PROBE_SCHEMA)], TICKET_PROBE_SCHEMA), f"{scratch_dir}/in/p{probe_id}")
+
+    land(1)
+    first = answers(0)
+    land(2)
+    assert answers(1000) == {1: first[1], 2: first[1]}

@@ -1,9 +1,12 @@
 """Streaming jobs over arriving shot, ticket and probe files.
 
 Every job takes the folder files arrive in, a checkpoint folder (progress and
-state) and an output folder, runs until the files available now are
+saved fits) and an output folder, runs until the files available now are
 processed, and returns the result table.  Run again with the same folders it
 continues where it stopped.
+
+Running counts are kept as one small table per batch that holds only the keys of
+that batch, so no job carries state that grows with the keys it has ever seen.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.constants import BLACK_SPELLINGS, SHOT_FEATURES, TICKET_FEATURES
+from zonal.constants import SHOT_FEATURES, TICKET_FEATURES
 from zonal.functions.vectors import all_finite
 from zonal.operators import profile
 from zonal.operators.kmeans import KMeansModel
+from zonal.operators.seeding import TooFewPointsError
 from zonal.plans import shots as S
 from zonal.plans import tickets as TK
-from zonal.streaming.sinks import read_latest, run_available, upsert_sink, versions, write_version
+from zonal.streaming.sinks import count_sink, read_latest, read_totals, run_available, versions, write_version
 
 FEATURES = list(SHOT_FEATURES)
 CODES = list(TICKET_FEATURES)
@@ -37,60 +41,46 @@ def stream_assign_shots(spark: SparkSession, arrivals: str, schema: T.StructType
     return spark.read.parquet(output)
 
 
-def _hit_rate(df: DataFrame) -> DataFrame:
-    return df.withColumn("hit_rate", S.hit_rate_column())
-
-
 def stream_player_zone_hit_rate(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str) -> DataFrame:
     """Running n, attempts and hits per (player, zone of a fixed model)."""
+    keys = ["player_name", "cluster_id"]
     shots = read_arrivals(spark, arrivals, schema)
-    labeled = shots.select("player_name", "fgm", model.label().alias("cluster_id")).filter(
-        F.col("cluster_id").isNotNull() & F.col("player_name").isNotNull()
-    )
-    counts = labeled.groupBy("player_name", "cluster_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count("fgm").alias("attempts"), F.count_if(F.col("fgm") == 1).alias("hits")
-    )
-    sink = upsert_sink(output, ["player_name", "cluster_id"])
-    run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink))
-    schema_str = "player_name string, cluster_id int, n bigint, attempts bigint, hits bigint"
-    return _hit_rate(read_latest(spark, output, schema_str))
-
-
-def _ticket_frequency_stream(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel) -> DataFrame:
-    tickets = read_arrivals(spark, arrivals, schema)
-    points = tickets.filter(F.col("vehicle_color").isin(list(BLACK_SPELLINGS)))
-    for c in CODES:
-        points = points.filter(F.col(c).isNotNull())
-    return points.select(model.label().alias("cluster_id"), *CODES).groupBy("cluster_id", *CODES).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    labeled = shots.select("player_name", "fgm", model.label().alias("cluster_id")).dropna(subset=keys)
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.count("fgm").alias("attempts"), F.count_if(F.col("fgm") == 1).alias("hits")
+        )
+
+    run_available(labeled.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_sink(count, output)))
+    totals = read_totals(spark, output, keys, "player_name string, cluster_id int, n bigint, attempts bigint, hits bigint")
+    return totals.withColumn("hit_rate", S.hit_rate_column())
 
 
 _FREQ_SCHEMA = "cluster_id int, street_code1 int, street_code2 int, street_code3 int, n bigint"
 
 
+def _count_locations(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, folder: str, then=None) -> None:
+    labeled = TK.labeled_points(read_arrivals(spark, arrivals, schema), model).select("cluster_id", *CODES)
+    sink = count_sink(lambda batch: profile.location_frequency(batch, CODES), folder, then)
+    run_available(labeled.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+
+
 def stream_ticket_location_frequency(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str) -> DataFrame:
     """Running ticket counts per (cluster, location); late tickets still count."""
-    freq = _ticket_frequency_stream(spark, arrivals, schema, model)
-    sink = upsert_sink(output, ["cluster_id", *CODES])
-    run_available(freq.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink))
-    return read_latest(spark, output, _FREQ_SCHEMA)
+    _count_locations(spark, arrivals, schema, model, checkpoint, output)
+    return read_totals(spark, output, ["cluster_id", *CODES], _FREQ_SCHEMA)
 
 
 def stream_ticket_cluster_density(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str) -> DataFrame:
-    """Density score per cluster, republished after every micro-batch.
-
-    The frequency table (bounded by distinct locations) is kept as versioned
-    state; each batch derives the density version from it.
-    """
-    freq = _ticket_frequency_stream(spark, arrivals, schema, model)
+    """Density score per cluster, republished after every micro-batch."""
     freq_dir, dens_dir = f"{output}/frequency", f"{output}/density"
 
-    def publish(table: DataFrame, batch_id: int) -> None:
-        write_version(profile.density(table), dens_dir, batch_id)
+    def publish(batch_id: int) -> None:
+        freq = read_totals(spark, freq_dir, ["cluster_id", *CODES], _FREQ_SCHEMA)
+        write_version(profile.density(freq), dens_dir, batch_id)
 
-    sink = upsert_sink(freq_dir, ["cluster_id", *CODES], then=publish)
-    run_available(freq.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink))
+    _count_locations(spark, arrivals, schema, model, checkpoint, freq_dir, publish)
     return read_latest(spark, dens_dir, "cluster_id int, tickets bigint, locations bigint, peak bigint, score double").select(
         "cluster_id", "tickets", "locations", "peak", "score"
     )
@@ -105,33 +95,43 @@ def on_time(lateness_days: int) -> F.Column:
 def stream_daily_zone_counts(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str, lateness_days: int = 3) -> DataFrame:
     """Per game day and zone: on-time shots, on-time makes, and rows that came too late.
 
-    A row is on time when it arrives before its day's deadline; rows after it
-    are kept out of ``n`` and ``hits`` and counted in ``late`` instead, so the
-    day's counts are final once the deadline has passed.
+    A day closes at its deadline: a row that arrives afterwards only counts in
+    ``late``, so ``n`` and ``hits`` are final from then on, in whatever order files
+    are read and however often the job restarts.
     """
+    keys = ["game_date", "cluster_id"]
     shots = read_arrivals(spark, arrivals, schema)
-    labeled = shots.select("game_date", "ingested_at", "fgm", model.label().alias("cluster_id")).filter(
-        F.col("cluster_id").isNotNull()
-    )
-    ok = on_time(lateness_days)
-    counts = labeled.groupBy("game_date", "cluster_id").agg(
-        F.count_if(ok).alias("n"), F.count_if(ok & (F.col("fgm") == 1)).alias("hits"), F.count_if(~ok).alias("late")
-    )
-    sink = upsert_sink(output, ["game_date", "cluster_id"])
-    run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink))
-    return read_latest(spark, output, "game_date date, cluster_id int, n bigint, hits bigint, late bigint")
+    labeled = shots.select(
+        "game_date", "fgm", on_time(lateness_days).alias("on_time"), model.label().alias("cluster_id")
+    ).dropna(subset=["cluster_id"])
+
+    def count(batch: DataFrame) -> DataFrame:
+        ok = F.col("on_time")
+        return batch.groupBy(*keys).agg(
+            F.count_if(ok).alias("n"), F.count_if(ok & (F.col("fgm") == 1)).alias("hits"), F.count_if(~ok).alias("late")
+        )
+
+    run_available(labeled.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_sink(count, output)))
+    return read_totals(spark, output, keys, "game_date date, cluster_id int, n bigint, hits bigint, late bigint")
 
 
 def stream_probe_scores(spark: SparkSession, arrivals: str, schema: T.StructType, tickets: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Answer arriving probes from ticket clusters fitted once beforehand."""
-    model, points = TK.fit_tickets(tickets)
-    prof_rows = TK.cluster_profile(model, points).select("cluster_id", "tickets", "locations", "peak", "score").collect()
-    # One row per cluster: a fixed, k-row lookup table.
-    prof = spark.createDataFrame(prof_rows, "cluster_id int, tickets bigint, locations bigint, peak bigint, score double")
+    """Answer arriving probes from ticket clusters fitted once beforehand.
+
+    The fitted clusters are saved beside the stream's progress, so a restarted job
+    answers later probes with the same ones.
+    """
+    fitted = f"{checkpoint}/clusters"
+    if not versions(spark, fitted):
+        write_version(TK.ticket_cluster_profile(tickets), fitted, 0)
+    clusters = spark.read.parquet(versions(spark, fitted)[0][1])
+    centroids = clusters.orderBy("cluster_id").select(*CODES).collect()  # k rows
+    model = KMeansModel(tuple(CODES), tuple(map(tuple, centroids)))
     probes = read_arrivals(spark, arrivals, schema)
-    answered = probes.select("probe_id", model.label().alias("cluster_id")).join(F.broadcast(prof), "cluster_id", "left")
+    answered = probes.select("probe_id", model.label().alias("cluster_id")).join(F.broadcast(clusters), "cluster_id", "left")
     answered = answered.select("probe_id", "cluster_id", "tickets", "locations", "peak", "score")
-    run_available(answered.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", output))
+    progress = f"{checkpoint}/progress"
+    run_available(answered.writeStream.format("parquet").outputMode("append").option("checkpointLocation", progress).option("path", output))
     return spark.read.parquet(output)
 
 
@@ -141,6 +141,7 @@ def stream_refit_zones(spark: SparkSession, arrivals: str, schema: T.StructType,
     Received points are appended as one version per batch (a re-run batch
     writes another attempt of the same version, read once); each refit starts
     afresh exactly like the batch fit and publishes a new zone table version.
+    Until four distinct points have arrived there are no zones to publish.
     """
     received_dir, zones_dir = f"{output}/received", f"{output}/zones"
     shots = read_arrivals(spark, arrivals, schema, files_per_batch)
@@ -150,10 +151,13 @@ def stream_refit_zones(spark: SparkSession, arrivals: str, schema: T.StructType,
 
     def refit(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, received_dir, batch_id)
-        paths = [p for v, p in versions(spark, received_dir) if v <= batch_id]
-        everything = spark.read.parquet(*paths)
-        write_version(S.kmeans_fit_shots(everything), zones_dir, batch_id)
+        everything = spark.read.schema(points.schema).parquet(*[path for _, path in versions(spark, received_dir)])
+        try:
+            zones = S.kmeans_fit_shots(everything)
+        except TooFewPointsError:
+            return
+        write_version(zones, zones_dir, batch_id)
 
     run_available(points.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(refit))
-    return read_latest(spark, zones_dir)
-
+    columns = ", ".join(f"{f} double" for f in FEATURES)
+    return read_latest(spark, zones_dir, f"cluster_id int, {columns}, n bigint, passes int, converged boolean")

@@ -4,7 +4,11 @@ Version ``b`` of a table is written by micro-batch ``b`` into its own folder
 ``v=<b>-<attempt>``; a version folder is complete once Spark committed it
 (``_SUCCESS``).  A batch re-run after a restart writes a new attempt of the same
 version from the same inputs, so any complete attempt is correct and nothing
-has to be deleted.  Readers take the highest complete version.
+has to be deleted.
+
+A table of counts has one version per batch with the counts of that batch alone,
+and readers add them up.  Other tables are written whole, and readers take the
+highest complete version.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonal.session import is_complete, list_dirs
 
@@ -31,19 +36,20 @@ def versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     return sorted(chosen.items())
 
 
-def latest_before(spark: SparkSession, folder: str, version: int) -> str | None:
-    prior = [p for v, p in versions(spark, folder) if v < version]
-    return prior[-1] if prior else None
+def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The newest complete version (an empty table of ``schema`` if none)."""
+    found = versions(spark, folder)
+    return spark.read.parquet(found[-1][1]) if found else spark.createDataFrame([], schema)
 
 
-def read_latest(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """The newest complete version (an empty table of ``schema`` if none)."""
+def read_totals(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Counts of all batches, added up per ``keys``; every other column is a count."""
     found = versions(spark, folder)
     if not found:
-        if schema is None:
-            raise FileNotFoundError(f"no committed version under {folder}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(found[-1][1])
+    rows = spark.read.schema(schema).parquet(*[path for _, path in found])
+    counts = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def write_version(df: DataFrame, folder: str, version: int) -> str:
@@ -52,30 +58,15 @@ def write_version(df: DataFrame, folder: str, version: int) -> str:
     return path
 
 
-def upsert(batch: DataFrame, batch_id: int, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Merge a batch of updated keyed rows into the table; returns the new version.
-
-    Rows of keys present in ``batch`` replace the previous ones (the batch of
-    an update-mode aggregation carries full running values).
-    """
-    spark = batch.sparkSession
-    base = latest_before(spark, folder, batch_id)
-    merged = batch
-    if base is not None:
-        previous = spark.read.parquet(base)
-        kept = previous.join(batch.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(batch)
-    path = write_version(merged, folder, batch_id)
-    return spark.read.parquet(path)
-
-
-def upsert_sink(folder: str, keys: Sequence[str], then: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function that upserts into ``folder`` (and runs ``then``)."""
+def count_sink(
+    count: Callable[[DataFrame], DataFrame], folder: str, then: Callable[[int], None] | None = None
+):
+    """A ``foreachBatch`` function that stores each batch's ``count`` (and runs ``then``)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        table = upsert(batch, batch_id, folder, keys)
+        write_version(count(batch), folder, batch_id)
         if then is not None:
-            then(table, batch_id)
+            then(batch_id)
 
     return run
 
