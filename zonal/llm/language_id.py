@@ -70,10 +70,12 @@ def codewords(languages: int, rng: np.random.Generator) -> np.ndarray:
     return min(tries, key=alike)
 
 
-def train(examples: list[tuple[str, str]], seed: int = 0, steps: int = 300) -> LanguageModel:
+def train(
+    examples: list[tuple[str, str]], seed: int = 0, steps: int = 300, batch: int = 256
+) -> LanguageModel:
     """Fit the bit classifiers to (language, text) pairs.
 
-    Each text counts as a whole and as short cuttings, so that short texts are
+    Every step takes ``batch`` rows, drawn so that languages are even.  Each text counts as a whole and as short cuttings, so that short texts are
     recognised too.
     """
     rng = np.random.default_rng(seed)
@@ -98,19 +100,22 @@ def train(examples: list[tuple[str, str]], seed: int = 0, steps: int = 300) -> L
     x *= scale
     wanted = codes[target].astype(np.float32)
     share = 1 / np.bincount(target)[target]
-    share = (share / share.sum()).astype(np.float32)[:, None]
+    share /= share.sum()
     weights = np.zeros((FEATURES, codes.shape[1]), np.float32)
     bias = np.zeros(codes.shape[1], np.float32)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        margin = wanted * (x @ weights + bias)
-        slope = -wanted * share / (1 + np.exp(np.clip(margin, -30, 30)))
-        gradient = x.T @ slope + 1e-6 * weights
+        rows = rng.choice(len(x), batch, p=share)
+        some, sign = x[rows], wanted[rows]
+        margin = sign * (some @ weights + bias)
+        slope = -sign / (1 + np.exp(np.clip(margin, -30, 30))) / batch
+        gradient = some.T @ slope + 1e-6 * weights
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
-        weights -= 0.5 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+        rate = 0.5 * (1 - (step - 1) / steps)
+        weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
         bias -= slope.sum(axis=0)
-    right = ((wanted * (x @ weights + bias) > 0) * share).sum(axis=0)
+    right = share @ (wanted * (x @ weights + bias) > 0)
     trust = np.maximum(2 * right - 1, 1e-3)
     return LanguageModel(languages, codes, weights * scale[:, None], bias, trust / trust.sum())
 
