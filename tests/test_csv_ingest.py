@@ -74,12 +74,12 @@ def test_a_bad_field_leaves_the_rest_of_its_row(spark, scratch_dir):
     assert {r[0] for r in only.collect()} == set(rows)
 
 
-def test_files_with_another_column_order_are_an_error(spark, scratch_dir):
+def test_each_file_is_read_by_its_own_header(spark, scratch_dir):
     src = _write(f"{scratch_dir}/csv", ["Shot Dist,Street Code1", "1.5,7"])
     with open(os.path.join(src, "part-1.csv"), "w") as fh:
         fh.write("Street Code1,Shot Dist\n8,2.5\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_feed(spark, src, SCHEMA).collect()
+    rows = read_feed(spark, src, SCHEMA).select("street_code1", "shot_dist").collect()
+    assert sorted(map(tuple, rows)) == [(7, 1.5), (8, 2.5)]
 
 
 def test_the_content_tells_the_format(spark, scratch_dir):
@@ -88,6 +88,6 @@ def test_the_content_tells_the_format(spark, scratch_dir):
 
 
 def test_a_text_feature_is_named_in_the_error(spark, scratch_dir):
-    src = _write(f"{scratch_dir}/csv", ["SHOT_DIST,CLOSE_DEF_DIST,SHOT_CLOCK", "far,1.0,2.0", "near,2.0,3.0"])
+    src = _write(f"{scratch_dir}/csv", ["SHOT_DIST,CLOSE_DEF_DIST,SHOT_CLOCK", "1.0,1.0,2.0", "near,2.0,3.0", ",NaN,Infinity"])
     with pytest.raises(ValueError, match="shot_dist"):
         read_shot_log(spark, src)

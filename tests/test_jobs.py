@@ -93,6 +93,23 @@ def test_make_probability_beats_base_rate(spark):
     assert model_mse < base_mse
 
 
+def test_reloaded_make_model_scores_an_unseen_shooter(spark, scratch_dir):
+    from zonal.operators.make_probability import load_make_model, save_make_model, score_shots, train
+
+    shots = spark.read.parquet(os.path.join(data_dir("sf0.001"), "shot_log.parquet"))
+    trained = train(shots)
+    save_make_model(trained, scratch_dir)
+    new = shots.withColumn("player_name", F.lit("nobody yet")).limit(20)
+    scores = lambda model: sorted(tuple(r) for r in score_shots(new, model).collect())
+    assert scores(load_make_model(spark, scratch_dir)) == scores(trained) != []
+
+
+def test_fit_timing_agrees_for_every_partition_count(spark):
+    rows = runs.zone_fit_timing(spark, data_dir("sf0.001")).collect()
+    assert [r["partitions"] for r in rows] == [2, 3, 4, 5]
+    assert all(r["agrees"] and r["seconds"] > 0 for r in rows)
+
+
 def test_best_zone_tie_breaks(spark):
     from zonal.plans.shots import best_zones
 

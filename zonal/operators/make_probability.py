@@ -12,12 +12,13 @@ partially aggregated ``groupBy``.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.constants import SHOT_FEATURES
@@ -27,6 +28,14 @@ FEATURES = list(SHOT_FEATURES)
 DEFAULT_CUTOFF = dt.date(2024, 3, 1)
 
 
+class MakeModel(NamedTuple):
+    """A trained pipeline, each shooter's rate, and the rate of a shooter without one."""
+
+    pipeline: PipelineModel
+    rates: DataFrame
+    base: float
+
+
 def usable(shots: DataFrame) -> DataFrame:
     return shots.filter(all_finite([F.col(f) for f in FEATURES]) & F.col("fgm").isNotNull())
 
@@ -48,8 +57,8 @@ def _with_inputs(rows: DataFrame, rates: DataFrame, base: float) -> DataFrame:
     )
 
 
-def train(shots: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, prior_shots: float = 20.0):
-    """Fit on rows before ``cutoff``; returns (pipeline model, shooter rates, base rate)."""
+def train(shots: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, prior_shots: float = 20.0) -> MakeModel:
+    """Fit on rows before ``cutoff``."""
     training = usable(shots).filter(F.col("game_date") < F.lit(cutoff))
     base_row = training.agg(F.avg(F.col("fgm").cast("double")).alias("p")).first()
     base = float(base_row["p"]) if base_row and base_row["p"] is not None else 0.5
@@ -65,18 +74,33 @@ def train(shots: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, prior_shots: float
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="_x", labelCol="_label", regParam=1e-4, maxIter=100)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(inputs.withColumn("_label", F.col("fgm").cast("double")))
-    return model, rates, base
+    return MakeModel(model, rates, base)
 
 
-def shot_make_probability(shots: DataFrame, model_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """p_made for every usable shot on or after ``cutoff``; the model is saved to ``model_dir``."""
-    model, rates, base = train(shots, cutoff)
-    model.write().save(f"{model_dir}/pipeline")
-    rates.write.parquet(f"{model_dir}/shooter_rates")
-    spark = shots.sparkSession
-    saved_rates = spark.read.parquet(f"{model_dir}/shooter_rates")
-    test = usable(shots).filter(F.col("game_date") >= F.lit(cutoff))
-    scored = model.transform(_with_inputs(test, saved_rates, base))
+def save_make_model(model: MakeModel, folder: str) -> None:
+    """Write all that scoring needs into ``folder``, which must not hold a model yet."""
+    model.pipeline.write().save(f"{folder}/pipeline")
+    model.rates.write.parquet(f"{folder}/shooter_rates")
+    spark = model.rates.sparkSession
+    spark.createDataFrame([(model.base,)], "base_rate double").write.parquet(f"{folder}/base_rate")
+
+
+def load_make_model(spark: SparkSession, folder: str) -> MakeModel:
+    base = spark.read.parquet(f"{folder}/base_rate").first()["base_rate"]
+    rates = spark.read.parquet(f"{folder}/shooter_rates")
+    return MakeModel(PipelineModel.load(f"{folder}/pipeline"), rates, base)
+
+
+def score_shots(shots: DataFrame, model: MakeModel) -> DataFrame:
+    """p_made for every usable shot; a shooter new to the model gets the base rate."""
+    scored = model.pipeline.transform(_with_inputs(usable(shots), model.rates, model.base))
     return scored.select(
         "game_id", "shot_number", "player_id", "fgm", vector_to_array(F.col("probability")).getItem(1).alias("p_made")
     )
+
+
+def shot_make_probability(shots: DataFrame, model_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """p_made for every usable shot on or after ``cutoff``; the model is saved to ``model_dir``."""
+    save_make_model(train(shots, cutoff), model_dir)
+    model = load_make_model(shots.sparkSession, model_dir)
+    return score_shots(shots.filter(F.col("game_date") >= F.lit(cutoff)), model)

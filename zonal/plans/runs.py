@@ -49,6 +49,10 @@ def shot_zones_parallelism(spark: SparkSession, folder: str) -> DataFrame:
     return S.shot_zones_parallelism(_shots(spark, folder))[0]
 
 
+def zone_fit_timing(spark: SparkSession, folder: str) -> DataFrame:
+    return S.zone_fit_timing(_shots(spark, folder))
+
+
 def featured_best_zones(spark: SparkSession, folder: str) -> DataFrame:
     return S.featured_best_zones(_shots(spark, folder))
 

@@ -110,6 +110,28 @@ def shot_zones_parallelism(shots: DataFrame, player: str = DEFAULT_PLAYER, parti
     return out, timings
 
 
+def zone_fit_timing(shots: DataFrame, player: str = DEFAULT_PLAYER, partitions: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
+    """Wall time of the player's fit over each partition count, and whether it agrees with ``shot_zones``.
+
+    The clock runs from choosing the start to the stop; reading the log and
+    spreading the points over partitions come before it.
+    """
+    points = shot_points(shots, player).select(*SHOT_SEED_ORDER, *FEATURES)
+    expected = shot_zones(shots, player).collect()
+    rows = []
+    for p in partitions:
+        spread = points.repartition(p).persist()
+        spread.count()
+        start = time.perf_counter()
+        model = fit_points(spread, SHOT_SEED_ORDER)
+        seconds = time.perf_counter() - start
+        rows.append((p, model.passes, model.converged, model.summary(spread).collect() == expected, seconds))
+        spread.unpersist()
+    return shots.sparkSession.createDataFrame(
+        rows, "partitions int, passes int, converged boolean, agrees boolean, seconds double"
+    )
+
+
 def zone_fit_trace(shots: DataFrame, player: str = DEFAULT_PLAYER) -> DataFrame:
     """Every pass of the player's fit: (pass_no, cluster_id, centroid, n, settled)."""
     return fit_player(shots, player).trace_frame(shots.sparkSession)

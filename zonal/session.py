@@ -67,6 +67,25 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of every text file at ``path``, a file or folder, by file; empty files have none."""
+    fs, jpath = _hadoop_fs(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    files, lines = fs.listFiles(jpath, False), {}
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName()[0] in "._":
+            continue
+        reader = io.BufferedReader(io.InputStreamReader(fs.open(file), "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        if line is not None:
+            lines[file.toString()] = line
+    return lines
+
+
 def starts_with(spark: SparkSession, path: str, magic: bytes) -> bool:
     """True when the first data file at ``path``, a file or folder, begins with ``magic``."""
     fs, jpath = _hadoop_fs(spark, path)

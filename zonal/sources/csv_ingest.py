@@ -1,10 +1,9 @@
 """CSV ingest with declared types and a quarantine for rows that do not parse.
 
-The header of the input names the columns.  Names are matched to the declared
+Each file's own header names its columns, in any order.  Names are matched to the declared
 schema case-insensitively, with spaces read as underscores ("Street Code1"
 is ``street_code1``); extra columns are ignored and a missing required column
-is an error, and so is a file whose header differs from the first one's.  The CSV parser runs in PERMISSIVE mode with a corrupt-record
-column, so a row whose numeric, date or timestamp field holds unparseable text
+is an error.  The CSV parser runs in PERMISSIVE mode with a corrupt-record column, so a row whose numeric, date or timestamp field holds unparseable text
 keeps its raw line and goes to the quarantine table together with the name of
 its file, while every other row is typed in the same scan.  Strings keep
 their case and surrounding spaces; an empty quoted field stays an empty
@@ -16,13 +15,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.session import starts_with
+from zonal.session import first_lines, starts_with
 
 CORRUPT = "_corrupt_record"
 # Stand-in the parser gives an empty quoted field, so it is not read as null.
@@ -53,7 +53,7 @@ def csv_options() -> dict[str, str]:
 
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line of the input."""
+    """Column names from the header line of a file."""
     return spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns
 
 
@@ -92,9 +92,23 @@ def read_typed_csv(
     """Parse a CSV folder against ``schema``.
 
     Returns the declared columns plus ``_source_file`` and ``_corrupt_record``
-    (null for rows that parsed).  Missing optional columns are null.
+    (null for rows that parsed).  Missing optional columns are null.  Files with
+    the same header are read together.
     """
-    header = header_columns(spark, path)
+    groups: dict[str, list[str]] = {}
+    for file, line in first_lines(spark, path).items():
+        groups.setdefault(line, []).append(file)
+    parts = [
+        _read_alike(spark, files, schema, required, multi_line)
+        for files in list(groups.values()) or [[path]]
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def _read_alike(
+    spark: SparkSession, files: list[str], schema: T.StructType, required: Sequence[str], multi_line: bool
+) -> DataFrame:
+    header = header_columns(spark, files[0])
     read_schema, mapping = resolve_schema(header, schema, required)
     reader = spark.read.schema(read_schema).options(**csv_options())
     if read_schema.names[:-1] == header:
@@ -102,7 +116,7 @@ def read_typed_csv(
         reader = reader.option("enforceSchema", "false")
     if multi_line:
         reader = reader.option("multiLine", "true")
-    raw = reader.csv(path)
+    raw = reader.csv(files)
     cols = []
     for f in schema.fields:
         if f.name in mapping:
@@ -116,17 +130,14 @@ def read_typed_csv(
 
 
 def require_numeric_values(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
-    """Raise an error that names a CSV column which has values but no number."""
-    raw = spark.read.options(**csv_options()).csv(path)
-    names = {normalise_name(c): c for c in raw.columns}
-    value = lambda c: F.nullif(F.trim(F.col(f"`{names[c.lower()]}`")), F.lit(""))
-    counts = raw.agg(
-        *(F.count(value(c)).alias(f"{c}_any") for c in columns),
-        *(F.count(value(c).try_cast("double")).alias(f"{c}_numeric") for c in columns),
-    ).first()
+    """Raise an error that names a CSV column with a value that is no number."""
+    text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    raw = read_typed_csv(spark, path, text, required=columns)
+    wrong = lambda c: (F.trim(c) != "") & F.col(c).try_cast("double").isNull()
+    counts = raw.agg(*(F.count_if(wrong(c)).alias(c) for c in columns)).first()
     for c in columns:
-        if counts[f"{c}_any"] and not counts[f"{c}_numeric"]:
-            raise ValueError(f"feature column {c!r} is not numeric")
+        if counts[c]:
+            raise ValueError(f"feature column {c!r} is not numeric in {counts[c]} row(s)")
 
 
 def ingest_csv(
