@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,7 +150,7 @@ def learn_languages(
 
 def _predict(column: pa.Array, model: LanguageModel | None) -> tuple[list, list, list]:
     names, scores, doubtful = [], [], []
-    for first, data, offsets in text_blocks(column, 1 << 18):
+    for first, data, offsets in text_blocks(column, 1 << 16):
         count = len(offsets) - 1
         if model is None:
             names += [UNKNOWN] * count
@@ -217,9 +216,9 @@ def identify_languages(
 def keep_known_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """The rows whose text is in a recognised language, with all their columns."""
 
-    @F.pandas_udf("boolean")
-    def known(texts: pd.Series) -> pd.Series:
-        names, _, doubtful = _predict(pa.array(texts, pa.string()), model)
-        return pd.Series((np.array(names) != UNKNOWN) & ~np.array(doubtful, bool))
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        names, _, doubtful = _predict(texts, model)
+        return pa.array([name != UNKNOWN and not doubt for name, doubt in zip(names, doubtful)], pa.bool_())
 
     return docs.filter(known(text))
