@@ -12,8 +12,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,19 +164,20 @@ def remove_contamination(
     """
     windows = benchmark_windows(benchmark, length)
 
-    @F.pandas_udf("struct<keep: boolean, text: string>")
-    def cleaned(texts: pd.Series) -> pd.DataFrame:
-        keep, out = [], []
-        for value, found in zip(texts, _scan(pa.array(texts, pa.string()), windows)):
+    @F.arrow_udf("struct<keep: boolean, text: string>")
+    def cleaned(texts: pa.Array) -> pa.Array:
+        keep, shorter, cut = [], [], np.zeros(len(texts), bool)
+        for i, found in enumerate(_scan(texts, windows)):
             keep.append(found.hit <= most_hit * found.words)
             if found.spans:
-                data, at, parts = value.encode(), 0, []
+                data, at, parts = texts[i].as_py().encode(), 0, []
                 for start, end in found.spans:
                     parts.append(data[at:start])
                     at = end
-                value = b"".join([*parts, data[at:]]).decode()
-            out.append(value)
-        return pd.DataFrame({"keep": keep, "text": out})
+                cut[i] = True
+                shorter.append(b"".join([*parts, data[at:]]).decode())
+        texts = pc.replace_with_mask(texts, pa.array(cut), pa.array(shorter, texts.type))
+        return pa.StructArray.from_arrays([pa.array(keep, pa.bool_()), texts], ["keep", "text"])
 
     found = docs.select(F.struct("*").alias("row"), cleaned(text).alias("clean"))
     columns = [

@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -211,17 +212,22 @@ def drop_common_lines(
     hits = lines.join(common, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     hits = hits.select(F.col("doc_id").alias("hit_id"), "keys")
 
-    @F.pandas_udf("struct<text: string, n_lines: long, n_dropped: long>")
-    def kept(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, drop in zip(texts, keys):
-            lines = (value or "").split("\n")
-            stay = lines
-            if drop is not None:
-                drop = set(drop)
-                stay = [line for line, key in zip(lines, _keys(value)) if key not in drop]
-            rows.append(("\n".join(stay), len(lines), len(lines) - len(stay)))
-        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+    @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
+    def kept(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        texts = texts.fill_null("")
+        n_lines = pc.add(pc.count_substring(texts, "\n").cast(pa.int64()), 1)
+        shorter, n_dropped = [], np.zeros(len(texts), np.int64)
+        listed = keys.is_valid()
+        for i in np.flatnonzero(listed.to_numpy(zero_copy_only=False)).tolist():
+            value, drop = texts[i].as_py(), set(keys[i].as_py())
+            lines = value.split("\n")
+            stay = [line for line, key in zip(lines, _keys(value)) if key not in drop]
+            shorter.append("\n".join(stay))
+            n_dropped[i] = len(lines) - len(stay)
+        texts = pc.replace_with_mask(texts, listed, pa.array(shorter, texts.type))
+        return pa.StructArray.from_arrays(
+            [texts, n_lines, pa.array(n_dropped)], ["text", "n_lines", "n_dropped"]
+        )
 
     rows = docs.select(F.struct("*").alias("row"))
     found = rows.join(hits, F.col("row").getField(doc_id).eqNullSafe(F.col("hit_id")), "left").select(
