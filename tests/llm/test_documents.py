@@ -96,6 +96,19 @@ def test_fingerprints_follow_the_texts(docs, nothing):
     assert prefix_hash.fingerprint_documents(nothing).count() == 0
 
 
+def test_fingerprints_of_short_texts_show_what_they_share():
+    def likeness(a, b):
+        return prefix_hash.PrefixHashes(a).fingerprint().likeness(prefix_hash.PrefixHashes(b).fingerprint())
+
+    text, other = "abcdefghijklmnopqrstuvwxyz0123456789ABCDEFGHIJ", "éèêëàâäùûüîïôöçñáíóúÉÈÊËÀÂÄÙÛÜÎÏÔÖÇÑÁÍÓÚßæøåÆØÅ"
+    for n in range(2, 46):
+        kept = n - n // 2
+        assert 0 < likeness(text[:n], text[:kept] + other[: n // 2]) < 1
+        assert likeness(text[:n], text[:n]) == 1 and likeness(text[:n], other[:n]) == 0
+    assert likeness("See you at noon", "See you at noon!") > 0.9
+    assert likeness("", "a") == 0 and likeness("", "") == 1
+
+
 def test_common_lines_go_and_come_back(docs, nothing):
     index = line_index.update_index(docs, min_docs=3, shards=2)
     cleaned = line_index.drop_common_lines(docs, index)

@@ -4,7 +4,7 @@ One pass over a text gives the hashes of all its prefixes, modulo a prime.  Any
 spans are then compared by two entries of each array, and the longest common
 extension of two positions follows by binary search.  A fingerprint keeps the
 smallest hashes of a text's character windows, so two fingerprints tell how much
-their texts share.
+their texts share.  Short texts also have shorter windows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 _PRIME = (1 << 31) - 1
 _BASES = (1_103_515_245, 1_566_083_941)
 WINDOW = 20
+#: Windows that texts of under four full windows have besides.
+SHORTER = (10, 5, 2, 1)
 KEPT = 64
 
 
@@ -80,35 +82,49 @@ class PrefixHashes:
         return low
 
     def fingerprint(self) -> Fingerprint:
-        size = min(WINDOW, self.length)
-        whole = self.span(0, self.length)
-        if not size:
-            return Fingerprint(0, whole, np.empty(0, np.uint32))
+        sizes = (WINDOW, *SHORTER) if self.length < 4 * WINDOW else (WINDOW,)
+        least = {size: self._least(size) for size in sizes if size <= self.length}
+        return Fingerprint(self.length, self.span(0, self.length), least)
+
+    def _least(self, size: int) -> np.ndarray:
         sums = self.sums[0]
         windows = sums[size:] - sums[:-size]
         windows += (windows < 0) * _PRIME
         windows = _reduce(windows * _INVERSES[0].upto(len(windows)))
         mixed = (windows * 0x9E3779B1 ^ (windows >> 15)) & 0xFFFFFFFF
-        return Fingerprint(self.length, whole, np.unique(mixed.astype(np.uint32))[:KEPT])
+        return np.unique(mixed.astype(np.uint32))[:KEPT]
 
 
 class Fingerprint:
-    """Length and hash of a text, and the smallest hashes of its windows."""
+    """Length and hash of a text, and the smallest hashes of its windows by their size."""
 
-    def __init__(self, length: int, whole: tuple[int, int], least: np.ndarray) -> None:
+    def __init__(self, length: int, whole: tuple[int, int], least: dict[int, np.ndarray]) -> None:
         self.length, self.whole, self.least = length, whole, least
 
     def __str__(self) -> str:
-        parts = np.array([self.length, *self.whole, *self.least], ">u4")
-        return parts.tobytes().hex()
+        parts = [self.length, *self.whole, *self.least.get(WINDOW, ())]
+        for size in SHORTER:
+            if size in self.least:
+                parts += [size, len(self.least[size]), *self.least[size]]
+        return np.array(parts, ">u4").tobytes().hex()
 
     def likeness(self, other: Fingerprint) -> float:
-        """Share of windows in common: 1 for equal texts, near 0 for unrelated ones."""
+        """Share of windows in common: 1 for equal texts, near 0 for unrelated ones.
+
+        The windows are the longest that both have and that fit twice into the shorter
+        text, so that half a text in common shows.
+        """
         if (self.length, self.whole) == (other.length, other.whole):
             return 1.0
-        union = np.union1d(self.least, other.least)[:KEPT]
-        both = np.intersect1d(self.least, other.least, assume_unique=True)
-        jaccard = np.isin(union, both, assume_unique=True).sum() / max(1, len(union))
+        sizes = self.least.keys() & other.least.keys()
+        if not sizes:
+            return 0.0
+        fit = [size for size in sizes if 2 * size <= min(self.length, other.length)]
+        size = max(fit, default=min(sizes))
+        mine, theirs = self.least[size], other.least[size]
+        union = np.union1d(mine, theirs)[:KEPT]
+        both = np.intersect1d(mine, theirs, assume_unique=True)
+        jaccard = np.isin(union, both, assume_unique=True).sum() / len(union)
         return float(2 * jaccard / (1 + jaccard))
 
 
