@@ -15,6 +15,7 @@ from zonal.llm import (
     decontaminate,
     label_shards,
     language_id,
+    lexical_search,
     line_index,
     packing,
     page_wrappers,
@@ -118,3 +119,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     pages = page_wrappers.extract_main_text(read_table(spark, folder, "pages"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs = read_table(spark, folder, "documents")
+    return lexical_search.search(docs, read_table(spark, folder, "benchmark"), limit=20)
