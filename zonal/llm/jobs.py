@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.llm import (
+    collocations,
     decontaminate,
     label_shards,
     language_id,
@@ -125,3 +126,8 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     docs = read_table(spark, folder, "documents")
     return lexical_search.search(docs, read_table(spark, folder, "benchmark"), limit=20)
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
