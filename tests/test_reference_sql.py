@@ -11,7 +11,7 @@ import pytest
 
 from compare import assert_same_rows
 from sample_tables import data_dir
-from zonal.plans import runs, shots, tickets
+from zonal.plans import players, runs, shots, tickets
 
 CASES = {
     "player_shots": (runs.player_shots, shots.PLAYER_SHOTS_SQL),
@@ -36,6 +36,7 @@ CASES = {
     "cluster_density": (runs.cluster_density, tickets.CLUSTER_DENSITY_SQL),
     "top_ticket_locations": (runs.top_ticket_locations, tickets.TOP_TICKET_LOCATIONS_SQL),
     "vehicle_color_spellings": (runs.vehicle_color_spellings, tickets.VEHICLE_COLOR_SPELLINGS_SQL),
+    "clean_shot_log": (runs.clean_shot_log, players.CLEAN_SHOT_LOG_SQL),
     "ticket_code_audit": (runs.ticket_code_audit, tickets.TICKET_CODE_AUDIT_SQL),
 }
 

@@ -6,11 +6,16 @@ import datetime as dt
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonal.operators.kmeans import KMeansModel
+from zonal.operators.newest import newest_rows
 from zonal.plans.shots import kmeans_fit_shots
-from zonal.sources.tables import SHOT_LOG_SCHEMA, TICKET_PROBE_SCHEMA
+from compare import assert_same_rows
+from sample_tables import data_dir
+from zonal.sources.tables import PARKING_TICKET_SCHEMA, SHOT_LOG_SCHEMA, TICKET_PROBE_SCHEMA
 from zonal.streaming import jobs
+from zonal.streaming.sinks import current_sink, read_current
 
 FEATURES = ("shot_dist", "close_def_dist", "shot_clock")
 MODEL = KMeansModel(FEATURES, ((2.5, 3.0, 14.0), (11.0, 4.0, 9.0), (19.0, 4.5, 15.0), (25.0, 6.5, 11.0)))
@@ -119,3 +124,36 @@ def test_restarted_probes_keep_the_first_fit(spark, scratch_dir):
     first = answers(0)
     land(2)
     assert answers(1000) == {1: first[1], 2: first[1]}
+
+
+def test_current_tickets_do_not_depend_on_arrival_or_restarts(spark, scratch_dir):
+    folder = data_dir("odd")
+    tickets = spark.read.parquet(f"{folder}/parking_ticket.parquet")
+    for seed, per_batch in ((1, 1), (2, 3)):
+        base = f"{scratch_dir}/{seed}"
+        parts = tickets.withColumn("_part", F.pmod(F.xxhash64("plate_id", "vehicle_color", F.lit(seed)), F.lit(7)))
+        run = lambda: jobs.stream_current_tickets(
+            spark, f"{base}/in/*", PARKING_TICKET_SCHEMA, f"{base}/c", f"{base}/o", files_per_batch=per_batch
+        )
+        for i in range(7):
+            _land(parts.filter(F.col("_part") == i).drop("_part"), f"{base}/in/f{i}")
+            if i in (0, 3):
+                run()
+        assert_same_rows(run(), folder, jobs.CURRENT_TICKETS_SQL)
+        before = run().count()  # nothing new has arrived
+        _land(tickets.limit(50), f"{base}/in/again")
+        assert run().count() == before
+    nothing = jobs.stream_current_tickets(spark, f"{scratch_dir}/1/in/*", PARKING_TICKET_SCHEMA, f"{scratch_dir}/1/c", f"{scratch_dir}/new")
+    assert nothing.count() == 0
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, scratch_dir):
+    schema = T.StructType([f for f in PARKING_TICKET_SCHEMA if f.name in ("summons_number", "vehicle_color", "received_at")])
+    newest = lambda rows: newest_rows(rows, ["summons_number"], "received_at")
+    sink = current_sink(newest, scratch_dir, schema)
+    day = lambda n: dt.datetime(2024, 1, n)
+    batches = [[(1, "BK", day(2)), (2, None, day(1))], [(1, "GY", day(3)), (3, "WH", day(1))], [(1, "BK", day(1)), (2, "A", day(1))]]
+    for batch_id in (0, 1, 1, 0, 2, 2):
+        sink(spark.createDataFrame(batches[batch_id], schema), batch_id)
+    rows = read_current(spark, scratch_dir, newest, schema).collect()
+    assert {r.summons_number: r.vehicle_color for r in rows} == {1: "GY", 2: "A", 3: "WH"}

@@ -63,3 +63,15 @@ def nearest_index(distances: Sequence[Column]) -> Column:
 def nearest_centroid(point: Sequence[Column], centroids: Sequence[Sequence]) -> Column:
     """Cluster id of the nearest of ``centroids`` for every row."""
     return nearest_index([squared_distance(point, c) for c in centroids])
+
+
+def centroid_distances(point: Sequence[Column], centroids: Sequence[Sequence]) -> Column:
+    """Array of (squared distance, cluster_id); its least element is the nearest centroid.
+
+    Absent centroids are infinitely far away.  Each distance is written into the plan once,
+    which keeps expressions over many centroids small enough to compile.
+    """
+    distance = lambda c: F.coalesce(squared_distance(point, c), F.lit(_INF))
+    return F.array(
+        *(F.struct(distance(c).alias("distance"), F.lit(j).alias("cluster_id")) for j, c in enumerate(centroids))
+    )

@@ -18,7 +18,7 @@ shuffles at most k rows, so only k rows reach the driver per pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from zonal.constants import MAX_PASSES, MEAN_PLACES, SHIFT_PLACES, SHIFT_TOLERANCE
 from zonal.functions.rounding import exact_mean, exact_sum, round_half_away_py
-from zonal.functions.vectors import all_finite, nearest_centroid, squared_distance
+from zonal.functions.vectors import all_finite, centroid_distances, nearest_centroid, squared_distance
 from zonal.operators.seeding import TooFewPointsError
 
 
@@ -161,6 +161,18 @@ def update_aggregates(features: Sequence[str], mean_places: int) -> list[Column]
     ]
 
 
+def _moved(before: PassRecord, rows: Sequence, features: Sequence[str], rule: FitRule) -> PassRecord:
+    """The record of a pass from the means of each cluster with members."""
+    by_id = {r["cluster_id"]: r for r in rows}
+    new, sizes = [], []
+    for j, c in enumerate(before.centroids):
+        r = by_id.get(j)
+        new.append(c if r is None else tuple(float(r[f]) for f in features))
+        sizes.append(0 if r is None else int(r["n"]))
+    settled = tuple(rule.settled(a, b) for a, b in zip(new, before.centroids, strict=True))
+    return PassRecord(before.pass_no + 1, tuple(new), tuple(sizes), settled)
+
+
 def fit(
     points: DataFrame,
     features: Sequence[str],
@@ -173,43 +185,65 @@ def fit(
     ``num_partitions`` spreads the points over that many partitions before
     they are persisted; the answer does not depend on it.
     """
-    features = tuple(features)
     if len(init) == 0:
         raise TooFewPointsError("a fit needs at least one starting centroid")
-    old = tuple(tuple(float(v) for v in c) for c in init)
     pts = points.select(*[F.col(f).cast("double").alias(f) for f in features])
     if num_partitions:
         pts = pts.repartition(int(num_partitions))
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    trace = [PassRecord(0, old)]
-    converged = False
-    new = old
     try:
-        cols = [F.col(f) for f in features]
-        aggs = update_aggregates(features, rule.mean_places)
-        for pass_no in range(1, rule.max_passes + 1):
-            cid = nearest_centroid(cols, old).alias("cluster_id")
-            rows = pts.groupBy(cid).agg(*aggs).collect()
-            by_id = {r["cluster_id"]: r for r in rows}
-            new_list, sizes = [], []
-            for j, c in enumerate(old):
-                r = by_id.get(j)
-                if r is None or r["n"] == 0:
-                    new_list.append(c)
-                    sizes.append(0)
-                else:
-                    new_list.append(tuple(float(r[f]) for f in features))
-                    sizes.append(int(r["n"]))
-            new = tuple(new_list)
-            settled = tuple(rule.settled(a, b) for a, b in zip(new, old, strict=True))
-            trace.append(PassRecord(pass_no, new, tuple(sizes), settled))
-            if all(settled):
-                converged = True
-                break
-            old = new
+        return fit_side_by_side(pts, features, [init], rule)[0]
     finally:
         pts.unpersist()
-    return KMeansModel(features, new, len(trace) - 1, converged, tuple(trace))
+
+
+def beside_models(points: DataFrame, models: Mapping[int, Sequence[Sequence[float]]]) -> DataFrame:
+    """Every point once for each of some models: adds ``model`` and ``centroids``.
+
+    The centroids travel as data, not as constants in the code, so that Spark compiles the
+    passes of a fit only once.  One SQL string is much faster to build than many columns.
+    """
+    array = lambda values: f"array({', '.join(values)})"
+    centroids = lambda model: array(array(f"{value!r}D" for value in c) for c in model)
+    rows = (f"named_struct('model', {i}, 'centroids', {centroids(model)})" for i, model in models.items())
+    return points.select("*", F.expr(f"inline({array(rows)})"))
+
+
+def model_distances(features: Sequence[str], k: int) -> Column:
+    """Distances to the up to ``k`` centroids that :func:`beside_models` adds, as an array."""
+    centroid = lambda j: [F.get(F.get("centroids", F.lit(j)), F.lit(i)) for i in range(len(features))]
+    return centroid_distances([F.col(f) for f in features], [centroid(j) for j in range(k)])
+
+
+def fit_side_by_side(
+    points: DataFrame, features: Sequence[str], inits: Sequence[Sequence[Sequence[float]]], rule: FitRule = FitRule()
+) -> list[KMeansModel]:
+    """One model for each start of ``inits``, equal to its own :func:`fit`.
+
+    All models that still move share each pass over the points.  A caller that goes on to
+    use the points should persist them.
+    """
+    features = tuple(features)
+    traces = [[PassRecord(0, tuple(tuple(float(v) for v in c) for c in init))] for init in inits]
+    moving = list(range(len(traces)))
+    nearest = F.array_min(model_distances(features, max(map(len, inits))))["cluster_id"].alias("cluster_id")
+    aggregates = update_aggregates(features, rule.mean_places)
+    for _ in range(rule.max_passes):
+        if not moving:
+            break
+        rows = (
+            beside_models(points, {i: traces[i][-1].centroids for i in moving})
+            .groupBy("model", nearest)
+            .agg(*aggregates)
+            .collect()
+        )
+        for i in moving:
+            traces[i].append(_moved(traces[i][-1], [r for r in rows if r["model"] == i], features, rule))
+        moving = [i for i in moving if not all(traces[i][-1].settled)]
+    return [
+        KMeansModel(features, trace[-1].centroids, len(trace) - 1, i not in moving, tuple(trace))
+        for i, trace in enumerate(traces)
+    ]
 
 
 def _array_sq_distance(point: Column, centroid: Sequence[float]) -> Column:

@@ -15,6 +15,7 @@ from zonal.constants import BLACK_SPELLINGS, SHOT_FEATURES, SHOT_MODEL, SHOT_MOD
 from zonal.operators import audit
 from zonal.operators.kmeans import KMeansModel
 from zonal.plans import embeddings as E
+from zonal.plans import players as P
 from zonal.plans import shots as S
 from zonal.plans import tickets as TK
 from zonal.session import scratch_path
@@ -189,6 +190,32 @@ def shot_make_probability(spark: SparkSession, folder: str) -> DataFrame:
     return run(_shots(spark, folder), scratch_path(spark, "make-model"))
 
 
+# ---------------------------------------------------------------- players
+
+
+def clean_shot_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned log, stored in shot_log's layout so that any job can read it instead."""
+    output = scratch_path(spark, "clean-shot-log")
+    P.clean_shot_log(_shots(spark, folder), read_table(spark, folder, "player")).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def zone_count_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return P.zone_count_comparison(_shots(spark, folder))
+
+
+def player_zone_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return P.player_zone_drift(_shots(spark, folder))
+
+
+def player_style_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return P.player_style_groups(_shots(spark, folder), read_table(spark, folder, "player"))
+
+
+def defender_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return P.defender_impact(_shots(spark, folder), read_table(spark, folder, "player"))
+
+
 # ---------------------------------------------------------------- tickets
 
 
@@ -267,6 +294,14 @@ def ticket_zones_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return TK.ticket_zones_by_county(_tickets(spark, folder))
 
 
+def ticket_probability_by_precinct(spark: SparkSession, folder: str) -> DataFrame:
+    return TK.ticket_probability_by_precinct(_tickets(spark, folder))
+
+
+def location_ticket_chance(spark: SparkSession, folder: str) -> DataFrame:
+    return TK.location_ticket_chance(_tickets(spark, folder))
+
+
 def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
     return TK.approx_distinct_locations(_tickets(spark, folder), _model(spark, folder, TICKET_MODEL))
 

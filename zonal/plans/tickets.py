@@ -7,6 +7,7 @@ unscaled numbers, so they are widened to doubles before any arithmetic.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonal.constants import BLACK_SPELLINGS, PROBE_LOCATION, TICKET_FEATURES, TICKET_SEED_ORDER
 from zonal.operators import prepare, profile
-from zonal.operators.grouped import fit_by_group
+from zonal.operators.grouped import fit_by_group, nearest_own_centroid
 from zonal.operators.kmeans import FitRule, KMeansModel, fit
 from zonal.operators.seeding import TooFewPointsError, first_distinct_seeds, first_distinct_seeds_by_group
 from zonal.sources.csv_ingest import read_feed
@@ -131,6 +132,71 @@ def ticket_zones_by_county(tickets: DataFrame, k: int = 4, rule: FitRule = FitRu
     return gf.zones(points)
 
 
+def ticket_probability_by_precinct(tickets: DataFrame, probe: Sequence[int] = PROBE_LOCATION, k: int = 4) -> DataFrame:
+    """The probe's ticket score within each precinct, from clusters of that precinct's tickets alone."""
+    points = ticket_points(tickets).filter(F.col("violation_precinct").isNotNull())
+    points = points.select("violation_precinct", *CODES, *TICKET_SEED_ORDER)
+    seeds = first_distinct_seeds_by_group(points, "violation_precinct", CODES, TICKET_SEED_ORDER, k)
+    found = fit_by_group(points.select("violation_precinct", *CODES), "violation_precinct", CODES, seeds, k)
+    place = nearest_own_centroid([F.lit(float(code)) for code in probe], k)
+    asked = found.state.select("violation_precinct", place.alias("cluster_id"), "passes", "converged")
+    near = found.label(points, "_cluster").groupBy("violation_precinct", F.col("_cluster").alias("cluster_id"), *CODES)
+    counts = near.agg(F.count(F.lit(1)).alias("n")).groupBy("violation_precinct", "cluster_id").agg(
+        F.sum("n").alias("tickets"), F.count(F.lit(1)).alias("locations"), F.max("n").alias("peak")
+    )
+    return asked.join(counts, ["violation_precinct", "cluster_id"], "left").select(
+        "violation_precinct",
+        "cluster_id",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("tickets", "locations")),
+        "peak",
+        profile.density_score(F.col("tickets"), F.col("peak"), F.col("locations")).alias("score"),
+        "passes",
+        "converged",
+    )
+
+
+def location_ticket_chance(
+    tickets: DataFrame,
+    start: dt.date = dt.date(2023, 7, 1),
+    cutoff: dt.date = dt.date(2024, 4, 1),
+    end: dt.date = dt.date(2024, 7, 1),
+) -> DataFrame:
+    """Chance that a day brings a black-car ticket to each location, and the days that later did.
+
+    The chance is learned from tickets issued and received before ``cutoff``.  A location's
+    own share of days with a ticket says little if there were few, so it is drawn towards
+    what is usual.  How far follows from the time before the cutoff itself: the last part of
+    it, as long as the period from ``cutoff`` to ``end``, is predicted from the part before.
+    """
+    later, learned = (end - cutoff).days, (cutoff - start).days
+    split = cutoff - dt.timedelta(days=later)
+    first = (split - start).days
+    midnight = lambda day: F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86400))
+    before = lambda day: (F.col("issue_date") < F.lit(day)) & (F.col("received") < midnight(day))
+    days = (
+        ticket_points(tickets)
+        .filter((F.col("issue_date") >= F.lit(start)) & (F.col("issue_date") < F.lit(end)))
+        .groupBy(*CODES, "issue_date")
+        .agg(F.min("received_at").alias("received"))
+    )
+    locations = days.groupBy(*CODES).agg(
+        F.count_if(before(cutoff)).alias("known"),
+        F.count_if(before(split)).alias("early"),
+        F.count_if(before(cutoff) & (F.col("issue_date") >= F.lit(split))).alias("late"),
+        F.count_if(F.col("issue_date") >= F.lit(cutoff)).alias("ticket_days"),
+    )
+    locations = locations.filter("known > 0").persist()
+    line = locations.filter("early > 0").select((F.col("early") / first).alias("x"), (F.col("late") / later).alias("y"))
+    slope, base = line.agg(F.regr_slope("y", "x"), F.regr_intercept("y", "x")).first()
+    if slope is None:  # too few locations to compare: take each one's own share
+        slope, base = 1.0, 0.0
+    # A longer time to learn from makes a location's own share more reliable.
+    slope = min(max(slope, 0.0), 1.0)
+    weight = slope * learned + (1 - slope) * first
+    chance = F.col("known") / learned * (slope * learned / weight) + base * first / weight
+    return locations.select(*CODES, "ticket_days", F.greatest(F.lit(0.0), F.least(F.lit(1.0), chance)).alias("p_day"))
+
+
 # ------------------------------------------------- fixed saved location model
 
 

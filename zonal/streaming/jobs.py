@@ -19,10 +19,20 @@ from zonal.constants import SHOT_FEATURES, TICKET_FEATURES
 from zonal.functions.vectors import all_finite
 from zonal.operators import profile
 from zonal.operators.kmeans import KMeansModel
+from zonal.operators.newest import newest_rows
 from zonal.operators.seeding import TooFewPointsError
 from zonal.plans import shots as S
 from zonal.plans import tickets as TK
-from zonal.streaming.sinks import count_sink, read_latest, read_totals, run_available, versions, write_version
+from zonal.streaming.sinks import (
+    count_sink,
+    current_sink,
+    read_current,
+    read_latest,
+    read_totals,
+    run_available,
+    versions,
+    write_version,
+)
 
 FEATURES = list(SHOT_FEATURES)
 CODES = list(TICKET_FEATURES)
@@ -115,6 +125,15 @@ def stream_daily_zone_counts(spark: SparkSession, arrivals: str, schema: T.Struc
     return read_totals(spark, output, keys, "game_date date, cluster_id int, n bigint, hits bigint, late bigint")
 
 
+def stream_current_tickets(spark: SparkSession, arrivals: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 8) -> DataFrame:
+    """One row per summons, the version received last, in whatever order versions arrive."""
+    newest = lambda rows: newest_rows(rows, ["summons_number"], "received_at")
+    tickets = read_arrivals(spark, arrivals, schema, files_per_batch)
+    sink = current_sink(newest, output, schema)
+    run_available(tickets.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+    return read_current(spark, output, newest, schema)
+
+
 def stream_probe_scores(spark: SparkSession, arrivals: str, schema: T.StructType, tickets: DataFrame, checkpoint: str, output: str) -> DataFrame:
     """Answer arriving probes from ticket clusters fitted once beforehand.
 
@@ -161,3 +180,15 @@ def stream_refit_zones(spark: SparkSession, arrivals: str, schema: T.StructType,
     run_available(points.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(refit))
     columns = ", ".join(f"{f} double" for f in FEATURES)
     return read_latest(spark, zones_dir, f"cluster_id int, {columns}, n bigint, passes int, converged boolean")
+
+
+CURRENT_TICKETS_SQL = """
+SELECT * FROM parking_ticket
+QUALIFY row_number() OVER (
+    PARTITION BY summons_number
+    ORDER BY received_at DESC, plate_id, registration_state, plate_type, issue_date, violation_code,
+        vehicle_body_type, vehicle_make, issuing_agency, street_code1, street_code2, street_code3,
+        violation_precinct, violation_time, violation_county, house_number, street_name, vehicle_color,
+        vehicle_year, violation_description
+) = 1
+"""

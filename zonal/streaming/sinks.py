@@ -7,8 +7,9 @@ version from the same inputs, so any complete attempt is correct and nothing
 has to be deleted.
 
 A table of counts has one version per batch with the counts of that batch alone,
-and readers add them up.  Other tables are written whole, and readers take the
-highest complete version.
+and readers add them up.  A table of current rows has the changes of every batch and,
+now and then, a whole table that takes them in.  Other tables are written whole, and
+readers take the highest complete version.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonal.session import is_complete, list_dirs
 
@@ -71,6 +73,40 @@ def count_sink(
     return run
 
 
+def _current_parts(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """Paths of the newest whole table (at most one) and of the changes after it."""
+    whole = versions(spark, f"{folder}/whole")[-1:]
+    after = whole[0][0] if whole else -1
+    return [path for _, path in whole], [path for v, path in versions(spark, f"{folder}/changes") if v > after]
+
+
+def read_current(spark: SparkSession, folder: str, newest: Callable[[DataFrame], DataFrame], schema: T.StructType) -> DataFrame:
+    """The current rows of a table that :func:`current_sink` keeps."""
+    whole, changes = _current_parts(spark, folder)
+    rows = spark.read.schema(schema).parquet(*whole, *changes) if whole or changes else spark.createDataFrame([], schema)
+    return newest(rows) if changes else rows
+
+
+def current_sink(newest: Callable[[DataFrame], DataFrame], folder: str, schema: T.StructType):
+    """A ``foreachBatch`` function that keeps one row per key of all that has arrived.
+
+    ``newest`` picks the current rows of a table, whatever their order.  A batch writes only
+    its own; once the changes since the last whole table have as many rows as that table,
+    they are merged into the next one.  So each row is rewritten a few times in all, not in
+    every batch.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_version(newest(batch), f"{folder}/changes", batch_id)
+        whole, changes = _current_parts(spark, folder)
+        size = lambda paths: spark.read.schema(schema).parquet(*paths).count() if paths else 0
+        if size(changes) >= max(size(whole), 1):
+            write_version(read_current(spark, folder, newest, schema), f"{folder}/whole", batch_id)
+
+    return run
+
+
 def run_available(query_writer) -> None:
     """Start a stream writer with an available-now trigger and wait for it."""
     q = query_writer.trigger(availableNow=True).start()
