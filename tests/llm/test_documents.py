@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -76,11 +77,52 @@ def test_similar_documents_have_the_components_of_all_pairs(docs, nothing):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
         d: (len(x), root[d]) for d, x in sets.items()
     }
+    docs = docs.withColumn("copy_id", F.lit(3)).withColumn("component_id", F.lit(0))
     kept = shingle_join.keep_one_of_each(docs, shingle_join.similar_documents(docs))
+    assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(root.values())
     assert shingle_join.similar_documents(nothing).count() == 0
 
 
+def test_large_groups_of_near_copies_keep_every_link(spark):
+    """Chains of near copies whose ends differ, and two large groups that one text connects."""
+    rnd = random.Random(7)
+    fresh = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    texts = []
+    for _ in range(3):
+        base = fresh(60)
+        for _ in range(150):  # each differs from the last in one word
+            base = [*base]
+            base[rnd.randrange(60)] = fresh(1)[0]
+            texts.append(base)
+    centre = fresh(100)
+    left, right = [*centre[:88], *fresh(12)], [*fresh(12), *centre[12:]]
+    for side in (left, right):
+        for _ in range(120):
+            copy = [*side]
+            copy[rnd.choice([0, 1, 98, 99])] = fresh(1)[0]
+            texts.append(copy)
+    texts += [centre] * 2
+    rnd.shuffle(texts)
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(len(texts)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 75 * len(x | sets[j]):
+                a, b = sorted((find(i), find(j)))
+                root[b] = a
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(table).collect()}
+    assert found == {i: find(i) for i in range(len(texts))}
+    assert len(set(found.values())) < 30
+
+
 def test_fingerprints_follow_the_texts(docs, nothing):
     found = {r.doc_id: r for r in prefix_hash.fingerprint_documents(docs).collect()}
     for i, text in enumerate(TEXTS):

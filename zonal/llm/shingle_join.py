@@ -30,11 +30,11 @@ from zonal.llm.tables import written
 from zonal.llm.words import SPACED, find_words, mix, text_blocks, window_hashes
 
 #: N-gram entries that one task of the column count holds at a time.
-ENTRIES_PER_TASK = 3_000_000
+ENTRIES_PER_TASK = 1_500_000
 #: Classes on either side of one block of the matrix product.
 CLASSES_PER_BLOCK = 1_000
 #: N-gram entries that are packed together.
-ENTRIES_PER_ROW_SET = 2_000_000
+ENTRIES_PER_ROW_SET = 500_000
 #: Columns with as many classes or more count as equally frequent.
 MOST_COUNTED = (1 << 15) - 1
 _GRAM = np.uint64((1 << 48) - 1)
@@ -236,15 +236,25 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _block_product(percent: int):
-    """Links between the visiting and the resident classes of one block.
+    """Links that connect components between the visitors and residents of one block.
 
-    The overlaps of a visitor with all residents add up column by column.
+    The overlaps of a visitor with all residents add up column by column.  Of the residents
+    that it is similar to, it needs a link to one in each component, which then are one.  So
+    a block returns fewer links than it has classes, however many pairs are similar.
     """
 
     def product(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
+        joined: dict[int, int] = {}
+
+        def root(component: int) -> int:
+            while component in joined:
+                component = joined[component]
+            return component
+
         if len(visitors) and len(residents):
             keys = residents["class_key"].to_numpy()
+            label = residents["label"].to_numpy()
             n = residents["n"].to_numpy()
             lists = residents["codes"].combine_chunks()
             codes = lists.flatten().to_numpy()
@@ -252,14 +262,19 @@ def _block_product(percent: int):
             order = np.argsort(codes, kind="stable")
             codes, owner = codes[order], owner[order]
             for batch in visitors.to_batches():
-                for key, size, own in zip(*(batch[c] for c in ("class_key", "n", "codes"))):
+                for key, mine, size, own in zip(*(batch[c] for c in ("class_key", "label", "n", "codes"))):
                     own = own.values.to_numpy()
                     low, high = (np.searchsorted(codes, own, side) for side in ("left", "right"))
                     many = high - low
                     at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
                     overlap = np.bincount(owner[at], minlength=len(keys))
-                    near = 100 * overlap >= percent * (n + size.as_py() - overlap)
-                    found += [(key.as_py(), k) for k in keys[near].tolist() if k != key.as_py()]
+                    near = np.flatnonzero(100 * overlap >= percent * (n + size.as_py() - overlap))
+                    others, first = np.unique(label[near], return_index=True)
+                    for other, i in zip(others.tolist(), near[first].tolist()):
+                        other, own_root = root(other), root(mine.as_py())
+                        if other != own_root:
+                            joined[other] = own_root
+                            found.append((key.as_py(), int(keys[i])))
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -318,10 +333,10 @@ def _class_links(sets: DataFrame, percent: int) -> DataFrame:
     at_home = mixed_rows.groupBy("code", "home").agg(F.min("n").alias("least_n"))
     visits = (
         mixed_rows.filter("label != main")
-        .select("code", "class_key", "n", "shared", "place")
+        .select("code", "class_key", "label", "n", "shared", "place")
         .join(at_home, "code")
         .filter(fits)
-        .select("class_key", "home")
+        .select("class_key", "label", "home")
         .distinct()
     )
     visits = written(visits, "visits")
@@ -333,12 +348,12 @@ def _class_links(sets: DataFrame, percent: int) -> DataFrame:
     every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
     visitors = (
         visits.join(grid, "home")
-        .select("class_key", "home", every("rows").alias("row"), cell("columns").alias("column"))
+        .select("class_key", "label", "home", every("rows").alias("row"), cell("columns").alias("column"))
         .join(sets, "class_key")
     )
     residents = (
-        homes.join(grid, "home")
-        .select("class_key", "home", cell("rows").alias("row"), every("columns").alias("column"))
+        placed.join(grid, "home")
+        .select("class_key", "label", "home", cell("rows").alias("row"), every("columns").alias("column"))
         .join(sets.toDF("class_key", "codes", "n"), "class_key")
     )
     block = ["home", "row", "column"]
@@ -409,5 +424,5 @@ def keep_one_of_each(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id")
     ``groups`` is a result of ``similar_documents``.  The smallest id of a component
     stays, with all its columns; so do documents without an id.
     """
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs[doc_id] == F.col("copy_id"), "left_anti")
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(doc_id))
+    return docs.join(copies, doc_id, "left_anti").select(docs.columns)
