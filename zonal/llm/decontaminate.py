@@ -179,7 +179,9 @@ def remove_contamination(
         texts = pc.replace_with_mask(texts, pa.array(cut), pa.array(shorter, texts.type))
         return pa.StructArray.from_arrays([pa.array(keep, pa.bool_()), texts], ["keep", "text"])
 
-    found = docs.select(F.struct("*").alias("row"), cleaned(text).alias("clean"))
+    # Spark repeats a deterministic function for the filter and for the columns.
+    once = cleaned.asNondeterministic()
+    found = docs.select(F.struct("*").alias("row"), once(text).alias("clean"))
     columns = [
         F.col("clean.text").alias(c) if c == text else F.col("row").getField(c).alias(c)
         for c in docs.columns

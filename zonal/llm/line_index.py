@@ -229,9 +229,11 @@ def drop_common_lines(
             [texts, n_lines, pa.array(n_dropped)], ["text", "n_lines", "n_dropped"]
         )
 
+    # Spark would repeat a deterministic function for a later filter on its result.
+    once = kept.asNondeterministic()
     rows = docs.select(F.struct("*").alias("row"))
     found = rows.join(hits, F.col("row").getField(doc_id).eqNullSafe(F.col("hit_id")), "left").select(
-        "row", kept(F.col("row").getField(text), "keys").alias("kept")
+        "row", once(F.col("row").getField(text), "keys").alias("kept")
     )
     columns = [
         F.col("kept.text").alias(c) if c == text else F.col("row").getField(c).alias(c)
