@@ -30,7 +30,7 @@ from zonal.llm.words import find_words, mix, text_blocks, window_hashes, word_ru
 #: Bits of the map that tells where frequent phrases stand.
 FILTER_BITS = 27
 #: Bytes of text whose phrases are counted together before they leave a task.
-COUNTED_BYTES = 1 << 20
+COUNTED_BYTES = 1 << 19
 #: Phrases of a sorted stream that one task reads.
 PHRASES_PER_TASK = 1_000_000
 
