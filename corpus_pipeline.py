@@ -19,7 +19,7 @@ from zonal.sources.tables import read_table
 
 
 #: Documents that a Python worker is sent at a time.
-DOCUMENTS_PER_BATCH = 1_000
+DOCUMENTS_PER_BATCH = 250
 
 
 def _in_short_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
