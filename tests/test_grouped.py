@@ -49,11 +49,19 @@ def _state(gf):
     return {r["g"]: ([tuple(c) for c in r["centroids"]], r["passes"], r["converged"]) for r in gf.state.collect()}
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_grouped_fit_equals_solo_fits(spark, split):
+@pytest.fixture(params=["10MB", "-1"])
+def state_limit(spark, request):
+    """Sizes up to which Spark sends a table to all tasks."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_grouped_fit_equals_solo_fits(spark, state_limit):
     rows = _rows()
-    kwargs = {"broadcast_limit": 0, "task_rows": 50} if split else {}
-    got = _state(_fit(spark, rows, 4, **kwargs))
+    got = _state(_fit(spark, rows, 4))
     want = _expected(rows, 4)
     assert set(got) == set(want)
     for g, (cents, passes, converged) in want.items():

@@ -5,23 +5,14 @@ Each group (a player, a county) gets its own model with exactly the rule of
 The state is a table with one row per group: its centroids as
 ``array<array<double>>``, the number of zones, passes run and whether it has
 converged or stopped.  A pass joins the points to the state of the groups that
-are still active, labels every point with its nearest own centroid and
-aggregates exact decimal sums per group; groups that settle (or reach the pass
-cap) are frozen and their points drop out of later passes.
+are still active, labels every point with its nearest own centroid and takes the
+means per group and zone, which each task adds up first; groups that settle (or
+reach the pass cap) are frozen and their points drop out of later passes.
 
-Placement of the join:
-
-* the state of active groups is broadcast when the number of groups is at or
-  below ``broadcast_limit`` (a counted, bounded size), so the points are never
-  shuffled and a hot group is spread over all tasks;
-* beyond that, groups larger than a per-task budget ("hot" groups, of which
-  there can be at most total/budget, so their list has a proven bound) keep
-  the broadcast path, and the remaining groups, none larger than the budget,
-  are pre-partitioned by group once so each pass only moves the state rows.
-
-Labelling rows with their own group's final centroids (``GroupFit.label``)
-broadcasts the state under the same counted limit, so labelled tables are not
-shuffled either.
+The plan is the same for every number and size of groups.  Spark sends a small
+state to all tasks, so that points stay where they are.  For a large one it sorts
+and merges both sides, and splits the partitions of groups that hold very many
+points.
 
 After every pass the new state is written as Parquet into ``state_dir`` and
 read back, which cuts the lineage and lets a stopped run resume from the last
@@ -42,12 +33,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonal.functions.rounding import exact_mean, exact_sum, round_half_away
+from zonal.functions.rounding import round_half_away
 from zonal.functions.vectors import all_finite, nearest_index, squared_distance
-from zonal.operators.kmeans import FitRule
+from zonal.operators.kmeans import FitRule, model_distances, update_aggregates
 from zonal.session import exists, is_complete, list_dirs, scratch_path
 
-DEFAULT_BROADCAST_LIMIT = 200_000
 _PASS_DIR = re.compile(r"^pass=(\d{5})-[0-9a-f]+$")
 _FINAL_PREFIX = "final-"
 
@@ -83,66 +73,35 @@ class _PassPlan:
     """Column expressions of one pass, built once per fit and reused."""
 
     def __init__(self, group: str, features: Sequence[str], k: int, rule: FitRule):
-        self.group, self.features, self.k, self.rule = group, tuple(features), k, rule
-        d = len(features)
-        point = [F.col(f) for f in features]
-        self.label = nearest_own_centroid(point, k).alias("_cid")
-        self.aggs = []
-        for j in range(k):
-            hit = F.col("_cid") == F.lit(j)
-            self.aggs.append(F.count_if(hit).alias(f"_n{j}"))
-            for i in range(d):
-                self.aggs.append(exact_sum(F.when(hit, point[i])).alias(f"_s{j}_{i}"))
-        # Means once per (cluster, coordinate), then the new state from them.
-        self.means = [F.coalesce(F.col(f"_n{j}"), F.lit(0)).alias(f"_n{j}") for j in range(k)]
-        for j in range(k):
-            n = F.coalesce(F.col(f"_n{j}"), F.lit(0))
-            self.means += [exact_mean(F.col(f"_s{j}_{i}"), n, rule.mean_places).alias(f"_m{j}_{i}") for i in range(d)]
-        old = _centroid_cols(k, d)
-        new_cents, settled = [], []
-        for j in range(k):
-            n = F.col(f"_n{j}")
-            means = [F.col(f"_m{j}_{i}") for i in range(d)]
-            new_cents.append(F.when(n > 0, F.array(*means)).otherwise(F.get(F.col("centroids"), j)))
-            cond = F.lit(True)
-            for i in range(d):
-                diff = means[i] - old[j][i]
-                cond = cond & (round_half_away(diff * diff, rule.shift_places) <= F.lit(rule.tolerance))
-            settled.append(F.when(F.lit(j) >= F.col("m"), F.lit(True)).when(n > 0, cond).otherwise(F.lit(True)))
-        all_settled = settled[0]
-        for x in settled[1:]:
-            all_settled = all_settled & x
-        passes = F.col("passes") + 1
-        done = F.col("done")
-        # Frozen groups (done) carry their row over unchanged.
-        self.advance = [
+        self.group = group
+        self.label = F.array_min(model_distances(features, k))["cluster_id"]
+        self.means = update_aggregates(features, rule.mean_places)
+        self.moved = F.map_from_entries(F.collect_list(F.struct("_cid", F.array(*features)))).alias("_moved")
+        # A zone without points keeps its centroid.
+        self.centroids = F.transform("centroids", lambda c, j: F.coalesce(F.try_element_at("_moved", j), c)).alias("_new")
+        shift = lambda a, b: round_half_away((a - b) * (a - b), rule.shift_places) <= F.lit(rule.tolerance)
+        near = lambda new, old: F.forall(F.zip_with(new, old, shift), lambda x: x)
+        settled = F.forall(F.zip_with("_new", "centroids", near), lambda x: x)
+        passes = (F.col("passes") + 1).cast("int")
+        self.next = [
             F.col(group),
-            F.when(done, F.col("centroids")).otherwise(F.slice(F.array(*new_cents), 1, F.col("m"))).alias("centroids"),
+            F.col("_new").alias("centroids"),
             F.col("m"),
-            F.when(done, F.col("passes")).otherwise(passes).cast("int").alias("passes"),
-            F.when(done, F.col("converged")).otherwise(all_settled).alias("converged"),
-            F.when(done, F.lit(True)).otherwise(all_settled | (passes >= F.lit(rule.max_passes))).alias("done"),
+            passes.alias("passes"),
+            settled.alias("converged"),
+            (settled | (passes >= F.lit(rule.max_passes))).alias("done"),
         ]
 
-    def aggregate(self, points: DataFrame, active: DataFrame, use_broadcast: bool) -> DataFrame:
-        """Per active group: its state row carried through plus the pass's sums.
+    def run(self, points: DataFrame, state: DataFrame) -> DataFrame:
+        """The next state of every group: active ones advance, frozen ones stay.
 
-        Every active group has points (it was seeded from them), so the
-        aggregate has exactly one row per active group and the state needs no
-        second join.
+        Every active group has points, as it was seeded from them.
         """
-        right = F.broadcast(active) if use_broadcast else active
-        labeled = points.join(right, self.group).select(self.group, "centroids", "m", "passes", self.label, *self.features)
-        # The state columns are constant within a group; carrying them as extra
-        # grouping keys keeps the aggregate a hash aggregate.
-        return labeled.groupBy(self.group, "centroids", "m", "passes").agg(*self.aggs)
-
-    def advance_state(self, state: DataFrame, agg: DataFrame) -> DataFrame:
-        """Next state of every group: active ones advance, frozen ones stay."""
-        flags = [F.lit(False).alias("converged"), F.lit(False).alias("done")]
-        with_means = agg.select(self.group, "centroids", "m", "passes", *flags, *self.means)
-        frozen = state.filter(F.col("done")).select(self.group, "centroids", "m", "passes", "converged", "done")
-        return with_means.select(*self.advance).unionByName(frozen)
+        active = state.filter(~F.col("done")).select(self.group, "centroids", "m", "passes")
+        labeled = points.join(active.select(self.group, "centroids"), self.group).withColumn("_cid", self.label)
+        moved = labeled.groupBy(self.group, "_cid").agg(*self.means).groupBy(self.group).agg(self.moved)
+        advanced = active.join(moved, self.group).select("*", self.centroids).select(*self.next)
+        return advanced.unionByName(state.filter("done"))
 
 
 @dataclass
@@ -153,22 +112,11 @@ class GroupFit:
     group: str
     features: tuple[str, ...]
     k: int
-    groups: int | None = None
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
-
-    def _broadcast(self, use_broadcast: bool | None) -> bool:
-        # By default the state (one row per group) is broadcast when its
-        # counted size is within the limit, so labelled rows are never shuffled.
-        if use_broadcast is not None:
-            return use_broadcast
-        return self.groups is not None and self.groups <= self.broadcast_limit
 
-    def label(self, df: DataFrame, output: str = "cluster_id", use_broadcast: bool | None = None) -> DataFrame:
+    def label(self, df: DataFrame, output: str = "cluster_id") -> DataFrame:
         """Add each row's nearest own-group centroid (null if not finite or no model)."""
-        st = self.state.select(self.group, "centroids")
-        right = F.broadcast(st) if self._broadcast(use_broadcast) else st
         point = [F.col(f).cast("double") for f in self.features]
-        joined = df.join(right, self.group, "left")
+        joined = df.join(self.state.select(self.group, "centroids"), self.group, "left")
         cid = F.when(all_finite(point) & F.col("centroids").isNotNull(), nearest_own_centroid(point, self.k)).cast("int")
         return joined.withColumn(output, cid).drop("centroids")
 
@@ -183,9 +131,9 @@ class GroupFit:
             "converged",
         )
 
-    def zones(self, points: DataFrame, use_broadcast: bool | None = None) -> DataFrame:
+    def zones(self, points: DataFrame) -> DataFrame:
         """One row per (group, cluster_id): centroid, n against final centroids, passes, converged."""
-        labeled = self.label(points, "_cid", use_broadcast)
+        labeled = self.label(points, "_cid")
         counts = labeled.filter(F.col("_cid").isNotNull()).groupBy(self.group, F.col("_cid").alias("cluster_id")).agg(
             F.count(F.lit(1)).alias("n")
         )
@@ -255,8 +203,6 @@ def fit_by_group(
     k: int,
     rule: FitRule = FitRule(),
     state_dir: str | None = None,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    task_rows: int | None = None,
     stop_after: int | None = None,
 ) -> GroupFit:
     """Fit every group of ``points`` from its rows of ``seeds``.
@@ -268,7 +214,6 @@ def fit_by_group(
     """
     spark = points.sparkSession
     features = tuple(features)
-    d = len(features)
     state_dir = (state_dir or scratch_path(spark, "group-fit")).rstrip("/")
     pts = points.select(group, *[F.col(f).cast("double").alias(f) for f in features])
 
@@ -282,47 +227,17 @@ def fit_by_group(
         path = f"{state_dir}/pass={0:05d}-{uuid.uuid4().hex}"
         state, active = _write_state(initial_state(seeds, group, features), path, schema)
 
-    n_groups = int(state.count())
-    hot_pts = cold_pts = None
-    hot_keys = None
-    use_split = n_groups > broadcast_limit
-    run_passes = 0
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    plan = _PassPlan(group, features, k, rule)
+    last = None if stop_after is None else pass_no + stop_after
     try:
-        if active and use_split:
-            total = pts.count()
-            parallelism = max(spark.sparkContext.defaultParallelism, 1)
-            budget = task_rows or max(total // (4 * parallelism), 10_000)
-            sizes = pts.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-            hot_keys = sizes.filter(F.col("_n") > budget).select(group)
-            hot_keys = spark.createDataFrame(hot_keys.collect(), hot_keys.schema)  # at most total/budget rows
-            hot_pts = pts.join(F.broadcast(hot_keys), group, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-            shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            cold_pts = (
-                pts.join(F.broadcast(hot_keys), group, "left_anti")
-                .repartition(shuffle_parts, group)
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-        elif active:
-            pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-        plan = _PassPlan(group, features, k, rule)
-        while active and (stop_after is None or run_passes < stop_after):
-            active = state.filter(~F.col("done")).select(group, "centroids", "m", "passes")
-            if use_split:
-                hot_active = active.join(F.broadcast(hot_keys), group, "left_semi")
-                cold_active = active.join(F.broadcast(hot_keys), group, "left_anti")
-                agg = plan.aggregate(hot_pts, hot_active, True).unionByName(plan.aggregate(cold_pts, cold_active, False))
-            else:
-                agg = plan.aggregate(pts, active, True)
-            nxt = plan.advance_state(state, agg)
+        while active and pass_no != last:
             pass_no += 1
-            run_passes += 1
             path = f"{state_dir}/pass={pass_no:05d}-{uuid.uuid4().hex}"
-            state, active = _write_state(nxt, path, schema)
+            state, active = _write_state(plan.run(pts, state), path, schema)
     finally:
-        for df in (pts, hot_pts, cold_pts):
-            if df is not None:
-                df.unpersist()
-    return GroupFit(state, group, features, k, n_groups, broadcast_limit)
+        pts.unpersist()
+    return GroupFit(state, group, features, k)
 
 
 def write_final(fit: GroupFit, zones: DataFrame, state_dir: str) -> DataFrame:

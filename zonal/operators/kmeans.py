@@ -210,7 +210,7 @@ def beside_models(points: DataFrame, models: Mapping[int, Sequence[Sequence[floa
 
 
 def model_distances(features: Sequence[str], k: int) -> Column:
-    """Distances to the up to ``k`` centroids that :func:`beside_models` adds, as an array."""
+    """Distances to the up to ``k`` centroids in a row's ``centroids``, as an array."""
     centroid = lambda j: [F.get(F.get("centroids", F.lit(j)), F.lit(i)) for i in range(len(features))]
     return centroid_distances([F.col(f) for f in features], [centroid(j) for j in range(k)])
 

@@ -150,7 +150,6 @@ def fit_zones_per_player(
     k: int = 4,
     rule: FitRule = FitRule(),
     state_dir: str | None = None,
-    broadcast_limit: int | None = None,
     stop_after: int | None = None,
     players: Sequence[str] | None = None,
 ) -> tuple[GroupFit, DataFrame]:
@@ -159,8 +158,7 @@ def fit_zones_per_player(
     if players is not None:
         points = points.filter(F.col("player_name").isin(list(players)))
     seeds = first_distinct_seeds_by_group(points, "player_name", FEATURES, SHOT_SEED_ORDER, k)
-    kwargs = {} if broadcast_limit is None else {"broadcast_limit": broadcast_limit}
-    gf = fit_by_group(points.select("player_name", *FEATURES), "player_name", FEATURES, seeds, k, rule, state_dir, stop_after=stop_after, **kwargs)
+    gf = fit_by_group(points.select("player_name", *FEATURES), "player_name", FEATURES, seeds, k, rule, state_dir, stop_after=stop_after)
     return gf, points
 
 

@@ -62,6 +62,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.rename(jpath, _hadoop_fs(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into ``path`` committed (``_SUCCESS`` marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -1,9 +1,9 @@
 """The zone model table: saved centroids in ``zone_centroid`` layout.
 
 Layout: model_name, cluster_id, centroid array<double>, feature_names
-array<string>, plus optional fit facts (passes, converged).  Saving never
-deletes: each save writes a new version folder and readers take the newest
-committed one, so a rerun replaces the model without appending to it.
+array<string>, plus optional fit facts (passes, converged).  A save replaces the
+model without deleting anything: the new version gets a folder of its own, and the
+folders before it get a name that Spark's readers skip.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.operators.kmeans import KMeansModel
-from zonal.session import is_complete, list_dirs
+from zonal.session import is_complete, list_dirs, rename
 
 _VERSION_PREFIX = "version="
 
@@ -54,11 +54,20 @@ def model_table(spark: SparkSession, model: KMeansModel, model_name: str) -> Dat
 
 
 def save_model(spark: SparkSession, model: KMeansModel, model_name: str, folder: str) -> str:
-    """Write the model as a new version under ``folder``; returns its path."""
+    """Replace the model under ``folder``; returns the path of the new version.
+
+    Any reader of ``folder`` finds this model alone.  If the job stops halfway, the
+    older version stays, or both do until the next save.
+    """
+    folder = folder.rstrip("/")
+    hidden = lambda version: f"{folder}/_{version.removeprefix(_VERSION_PREFIX)}"
     name = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = f"{folder.rstrip('/')}/{name}"
-    model_table(spark, model, model_name).coalesce(1).write.mode("errorifexists").parquet(path)
-    return path
+    model_table(spark, model, model_name).coalesce(1).write.mode("errorifexists").parquet(hidden(name))
+    older = [d for d in list_dirs(spark, folder) if d.startswith(_VERSION_PREFIX)]
+    rename(spark, hidden(name), f"{folder}/{name}")
+    for version in older:
+        rename(spark, f"{folder}/{version}", hidden(version))
+    return f"{folder}/{name}"
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
