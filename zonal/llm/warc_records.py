@@ -114,9 +114,9 @@ class _Reader:
         self.part = "between"
 
     def _row(self, chunk: bytes | None, last: bool) -> tuple:
-        refers = self.fields.get("warc-refers-to")
-        number = lambda name: int(name.split(":")[-1].strip("<>") or -1) if name else None
+        number = lambda name: int(digits) if (digits := name.split(":")[-1].strip("<>")) else None
         page = number(self.fields["warc-record-id"])
+        refers = number(self.fields.get("warc-refers-to", ""))
         kind = self.fields["warc-type"]
         if kind == "revisit":
             size = int(self.fields["http-content-length"])
@@ -124,8 +124,7 @@ class _Reader:
         else:
             size, digest = self.size, base64.b32encode(self.sha.digest()).decode()
         self.chunk_no += 1
-        page = None if page == -1 else page
-        return page, kind, number(refers), self.chunk_no - 1, chunk, size, digest, last
+        return page, kind, refers, self.chunk_no - 1, chunk, size, digest, last
 
     def line(self, line: bytes) -> tuple | None:
         if self.part == "between":
