@@ -204,9 +204,8 @@ def test_packing_keeps_all_tokens_without_gaps(docs, nothing):
     if not os.path.isfile(path):
         pytest.skip("TOKENIZER_DIR has no vocabulary")
     plain = tokenizers.Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     encoder = packing.encoder(path)
-    for text in [*TEXTS, "a  b \n  c\n\n d ", "it's  we'll x\0 y", "<|endoftext|> 12 ½ 你好 "]:
+    for text in [*TEXTS, "a  b \n  c\n\n d ", "it's  we'll x\0 y", "<|endoftext|> 12 ½ 你好 ", "a " + " " * 10**6 + "b" * 10**5]:
         ids = plain.encode(text or "", add_special_tokens=False).ids
         assert encoder.encode(text or "") == b"".join(i.to_bytes(4, "little") for i in ids)
     rows = packing.pack_documents(docs, path, capacity=256).collect()

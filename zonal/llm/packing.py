@@ -24,6 +24,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from zonal.llm.numbering import numbered
 from zonal.llm.tables import written
@@ -38,27 +39,42 @@ class Encoder(dict):
 
     Words repeat, so the ids of stretches that begin at a space are kept.  A space
     that follows white space doesn't begin one, as the vocabulary's split rule
-    joins such runs.
+    joins such runs.  Tokens that the file adds to the vocabulary are found in texts
+    as they are written.
     """
 
     most = 250_000
+    #: Characters from which on a stretch goes to ``tokenizers``: slower on words, but its
+    #: time grows in proportion.
+    long = 1_000
 
     def __init__(self, path: str) -> None:
+        self._path = path
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary = content["model"]["vocab"]
+        self._added = {t["content"]: t["id"] for t in content.get("added_tokens") or ()}
+        names = sorted(self._added, key=len, reverse=True)
+        self._marks = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in plain]
         letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
         ranks = {
             bytes(letters[c] for c in word): rank
             for word, rank in vocabulary.items()
-            if all(c in letters for c in word) and not re.fullmatch(r"<\|.+\|>", word)
+            if all(c in letters for c in word) and word not in self._added
         }
         self._bpe = tiktoken.Encoding(
             "byte-level", pat_str=_GPT2_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
 
+    @functools.cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
+
     def __missing__(self, part: str) -> bytes:
+        if len(part) >= self.long:
+            return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         ids = np.array(self._bpe.encode_ordinary(part), "<u4").tobytes()
         if len(part) <= 64:
             if len(self) >= self.most:
@@ -67,6 +83,14 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if self._marks and self._marks.search(text):
+            parts = self._marks.split(text)
+            parts[::2] = map(self._encode_plain, parts[::2])
+            parts[1::2] = (self._added[mark].to_bytes(4, "little") for mark in parts[1::2])
+            return b"".join(parts)
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> bytes:
         if "\0" in text or re.search(r"\s ", text):
             parts = re.split(r"(?<!\s)(?= )", text)
         else:
