@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -278,3 +279,29 @@ def test_personal_data_patterns_and_tagger(spark):
     tagger = personal_data.train_tagger(many, steps=120)
     spans = personal_data.tagged_spans(tagger, [f"word {cards[0]} more", "only words here and 7"])
     assert spans == [[(5, 2, 21)], []]
+
+
+def test_personal_data_patterns_read_any_text():
+    # Made-up strings of the characters that the patterns look at.
+    plain = (
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        r"[0-9]([\x20-]?[0-9])+",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+    )
+    draw = random.Random(5)
+    for signs in ("a@.é ", "01.", "2.5 @x", "+12 -().", "49 -"):
+        for _ in range(2_000):
+            text = "".join(draw.choices(signs, k=draw.randrange(40)))
+            wanted = [
+                (m.start(), kind, m.end())
+                for kind, pattern in enumerate(plain)
+                for m in re.finditer(pattern, text)
+                if personal_data._valid(kind, m[0])
+            ]
+            assert personal_data.pattern_spans(text) == sorted(wanted), text
+    began = time.process_time()
+    for part in ("你", "7", "a.", "@", "a@", "1.", "+1", " ", "+1 "):
+        personal_data.pattern_spans(part * (10**6 // len(part)) + " me@here.example")
+    assert time.process_time() - began < 30
+    assert personal_data.pattern_spans("0" * 5_000 + "1.2.3.4")[0] == (0, 1, 5_007)

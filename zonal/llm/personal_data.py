@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+# A match always begins where a run of digits does.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _BARE_PHONE = re.compile(r"\+?[0-9(][ ().0-9-]+[0-9]")
 
@@ -47,20 +50,32 @@ def _valid(kind: int, text: str) -> bool:
     if kind == 0:
         return True
     if kind == 1:
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in text.split(".")))
     digits = re.sub("[^0-9]", "", text)
     if kind == 2:
         return 14 <= len(digits) <= 19 and _luhn(digits)
     return 10 <= len(digits) <= 15
 
 
+def _addresses(text: str) -> Iterator[Span]:
+    """The e-mail addresses, read to both sides of every @."""
+    free = 0
+    at = text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_LOCAL))
+        free = at + 1
+        if start < at and (domain := _DOMAIN.match(text, at)):
+            free = domain.end()
+            yield start, 0, free
+        at = text.find("@", free)
+
+
 def pattern_spans(text: str) -> list[Span]:
-    """(start, kind, end) of every match of the exact patterns, in order."""
-    found = []
-    if "@" in text:
-        # An address has no white space, so only stretches with an @ need a look.
-        for part in re.finditer(r"[^\s@]*@\S*", text):
-            found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text, part.start(), part.end())]
+    """(start, kind, end) of every match of the exact patterns, in order.
+
+    Takes time in proportion to the text, whatever it holds.
+    """
+    found = list(_addresses(text))
     if re.search("[0-9]", text):
         for kind, pattern in ((1, _IP), (2, _CARD), (3, _PHONE)):
             found += [
@@ -82,9 +97,14 @@ def _symbols(text: str) -> np.ndarray:
 
 
 def _windows(text: str) -> list[int]:
-    """Where windows begin, so that all near a digit or @ is seen in full."""
+    """Where windows begin, so that all near a digit or @ is seen in full.
+
+    Runs of digits longer than a window belong to none of the kinds.
+    """
     starts, covered = [], -1
     for m in re.finditer("[0-9@]+", text):
+        if len(m[0]) > WIDTH:
+            continue
         at = max(0, m.start() - _REACH)
         while covered < min(len(text), m.end() + _REACH):
             at = max(at, covered - WIDTH // 2)
@@ -286,9 +306,13 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     return found
 
 
-def learn_tagger(docs: DataFrame, sample: int = 3_000, seed: int = 0, text: str = "text") -> Tagger | None:
+def learn_tagger(
+    docs: DataFrame, sample: int = 3_000, seed: int = 0, text: str = "text", windows: int = 20
+) -> Tagger | None:
     """Train on the surroundings of digits and @ in about ``sample`` documents.
 
+    A document gives up to ``windows`` examples, spread evenly over its whole text.
+
     Labels are the patterns' spans.  Cards also stand side by side and phones lose
     their plus in examples made from them, as the patterns miss those.  Long digit
     strings that no pattern accepts are left out.  None if there is nothing to learn.
@@ -304,7 +328,8 @@ def learn_tagger(docs: DataFrame, sample: int = 3_000, seed: int = 0, text: str
             parts, labels = [], []
             for value in batch.column(0).to_pylist():
                 spans = pattern_spans(value)
-                for at in _windows(value)[:20]:
+                places = _windows(value)
+                for at in places[:: -(-len(places) // windows) or 1]:
                     part = value[at : at + WIDTH]
                     inside = [(a - at, k, b - at) for a, k, b in spans if at <= a and b <= at + WIDTH]
                     rest = list(part)
