@@ -7,7 +7,7 @@ import random
 import pytest
 
 from bruteforce import lloyd, nearest
-from zonal.operators.kmeans import FitRule, fit, fit_vectors
+from zonal.operators.kmeans import beside_models, FitRule, fit, fit_vectors
 
 FEATURES = ["x", "y", "z"]
 
@@ -105,3 +105,15 @@ def test_summary_sizes_sum_to_points(spark):
     rows = model.summary(df).collect()
     assert [r["cluster_id"] for r in rows] == [0, 1, 2, 3]
     assert sum(r["n"] for r in rows) == len(pts)
+
+
+def test_points_beside_models_carry_plain_numbers(spark):
+    points = spark.createDataFrame([(1.0, 1.0), (6.0, 0.0)], "x double, y double")
+    models = {7: [(0.0, 1.0), (2.0, 1.0), (6.0, 3.0)], 9: [(5.0, 0.0)]}
+    rows = beside_models(points, ["x", "y"], models)
+    assert {kind for _, kind in rows.dtypes} == {"double", "int"}
+    far = float("inf")
+    # The first point is as near to centroid 0 as to centroid 1.
+    assert sorted(tuple(r) for r in rows.drop("x", "y").collect()) == [
+        (7, 1.0, 1.0, 29.0, 1.0, 0), (7, 37.0, 17.0, 9.0, 9.0, 2), (9, 1.0, far, far, 1.0, 0), (9, 17.0, far, far, 17.0, 0)
+    ]

@@ -10,6 +10,7 @@ which Python, the JVM and SQL engines evaluate identically.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -39,18 +40,26 @@ def round_half_away_py(x: float, places: int) -> float:
     return math.copysign(1.0, x) * float(math.floor(scaled + 0.5)) / scale if x != 0 else 0.0
 
 
+def exact_parts(col: Column) -> list[Column]:
+    """Whole part, first five and next five decimals of a double, as longs."""
+    whole = F.floor(col)
+    decimals = F.rint((col - whole) * F.lit(1e10)).cast("long")
+    return [whole, F.floor(decimals / F.lit(1e5)).cast("long"), decimals % F.lit(100_000)]
+
+
+def exact_sum_of_parts(parts: Sequence[Column]) -> Column:
+    """Aggregate: the sum of doubles from their :func:`exact_parts`."""
+    whole, high, low = (F.sum(part).cast("decimal(19,0)") for part in parts)
+    return (whole + high * F.lit(Decimal("0.00001")) + low * F.lit(Decimal("1e-10"))).cast(SUM_DECIMAL)
+
+
 def exact_sum(col: Column) -> Column:
     """Aggregate: sum of a double column, exact to ten decimals of each value.
 
-    Whole part, first five and next five decimals add up as separate longs, which
-    is much faster than decimals.  Each has room for over 10^12 rows.
+    Its parts add up as separate longs, which is much faster than decimals.  Each has
+    room for over 10^12 rows.
     """
-    whole = F.floor(col)
-    decimals = F.rint((col - whole) * F.lit(1e10)).cast("long")
-    high, low = F.floor(decimals / F.lit(1e5)).cast("long"), decimals % F.lit(100_000)
-    total = lambda part: F.sum(part).cast("decimal(19,0)")
-    exact = total(whole) + total(high) * F.lit(Decimal("0.00001"))
-    return (exact + total(low) * F.lit(Decimal("1e-10"))).cast(SUM_DECIMAL)
+    return exact_sum_of_parts(exact_parts(col))
 
 
 # Narrower operand types make Spark keep 20 fractional digits in the quotient

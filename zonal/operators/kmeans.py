@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonal.constants import MAX_PASSES, MEAN_PLACES, SHIFT_PLACES, SHIFT_TOLERANCE
-from zonal.functions.rounding import exact_mean, exact_sum, round_half_away_py
-from zonal.functions.vectors import all_finite, centroid_distances, nearest_centroid, squared_distance
+from zonal.functions.rounding import exact_mean, exact_parts, exact_sum, exact_sum_of_parts, round_half_away_py
+from zonal.functions.vectors import all_finite, centroid_distances, is_finite, nearest_centroid, squared_distance
 from zonal.operators.seeding import TooFewPointsError
 
 
@@ -190,23 +190,43 @@ def fit(
     pts = points.select(*[F.col(f).cast("double").alias(f) for f in features])
     if num_partitions:
         pts = pts.repartition(int(num_partitions))
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return fit_side_by_side(pts, features, [init], rule)[0]
-    finally:
-        pts.unpersist()
+    return fit_side_by_side(pts, features, [init], rule)[0]
+
+
+#: Coordinates of a centroid that a model does not have: infinitely far from every point.
+_ABSENT = "1e308D * 10D"
 
 
-def beside_models(points: DataFrame, models: Mapping[int, Sequence[Sequence[float]]]) -> DataFrame:
-    """Every point once for each of some models: adds ``model`` and ``centroids``.
+def beside_models(points: DataFrame, features: Sequence[str], models: Mapping[int, Sequence[Sequence[float]]]) -> DataFrame:
+    """Every point once for each of some models: adds ``model``, ``distance`` and ``cluster_id``.
+
+    ``distance`` is the squared one to the nearest centroid.  Columns ``d0``, ``d1`` and so
+    on hold those to every centroid; absent ones are infinitely far away.
 
     The centroids travel as data, not as constants in the code, so that Spark compiles the
-    passes of a fit only once.  One SQL string is much faster to build than many columns.
+    passes of a fit only once.  They and the distances are plain columns: that keeps the
+    code of a pass below the length up to which the JVM compiles a method to machine code.
     """
-    array = lambda values: f"array({', '.join(values)})"
-    centroids = lambda model: array(array(f"{value!r}D" for value in c) for c in model)
-    rows = (f"named_struct('model', {i}, 'centroids', {centroids(model)})" for i, model in models.items())
-    return points.select("*", F.expr(f"inline({array(rows)})"))
+    k = max(map(len, models.values()))
+    place = lambda j, i: f"_c{j}_{i}"
+
+    def row(model: int, centroids: Sequence[Sequence[float]]) -> str:
+        fields = [f"'model', {model}"]
+        for j in range(k):
+            for i in range(len(features)):
+                fields.append(f"'{place(j, i)}', {f'{centroids[j][i]!r}D' if j < len(centroids) else _ABSENT}")
+        return f"named_struct({', '.join(fields)})"
+
+    def square(j: int) -> str:
+        return " + ".join(f"(`{f}` - {place(j, i)}) * (`{f}` - {place(j, i)})" for i, f in enumerate(features))
+
+    # SQL strings are much faster to build than columns.
+    rows = points.selectExpr("*", f"inline(array({', '.join(row(*m) for m in models.items())}))")
+    names = [f"d{j}" for j in range(k)]
+    rows = rows.selectExpr(*(f"`{c}`" for c in points.columns), "model", *(f"{square(j)} AS d{j}" for j in range(k)))
+    rows = rows.selectExpr("*", f"{f'least({", ".join(names)})' if k > 1 else 'd0'} AS distance")
+    nearest = " ".join(f"WHEN {name} = distance THEN {j}" for j, name in enumerate(names))
+    return rows.selectExpr("*", f"CASE {nearest} ELSE 0 END AS cluster_id")
 
 
 def model_distances(features: Sequence[str], k: int) -> Column:
@@ -220,26 +240,36 @@ def fit_side_by_side(
 ) -> list[KMeansModel]:
     """One model for each start of ``inits``, equal to its own :func:`fit`.
 
-    All models that still move share each pass over the points.  A caller that goes on to
-    use the points should persist them.
+    All models that still move share each pass over the points, which are persisted
+    together with the parts of their exact sums.
     """
     features = tuple(features)
     traces = [[PassRecord(0, tuple(tuple(float(v) for v in c) for c in init))] for init in inits]
     moving = list(range(len(traces)))
-    nearest = F.array_min(model_distances(features, max(map(len, inits))))["cluster_id"].alias("cluster_id")
-    aggregates = update_aggregates(features, rule.mean_places)
-    for _ in range(rule.max_passes):
-        if not moving:
-            break
-        rows = (
-            beside_models(points, {i: traces[i][-1].centroids for i in moving})
-            .groupBy("model", nearest)
-            .agg(*aggregates)
-            .collect()
-        )
-        for i in moving:
-            traces[i].append(_moved(traces[i][-1], [r for r in rows if r["model"] == i], features, rule))
-        moving = [i for i in moving if not all(traces[i][-1].settled)]
+    # Spark may work this out for rows that a limit drops later, whatever they hold.  Columns
+    # without nulls make the code of a pass shorter.
+    finite = lambda value: F.when(is_finite(value), value).otherwise(0.0)
+    values = points.select(*(finite(F.col(f).cast("double")).alias(f) for f in features))
+    parts = {f: [f"_{f}_{i}" for i in range(3)] for f in features}
+    split = [part.alias(name) for f in features for part, name in zip(exact_parts(F.col(f)), parts[f])]
+    n = F.count(F.lit(1))
+    means = [exact_mean(exact_sum_of_parts([F.col(p) for p in parts[f]]), n, rule.mean_places).alias(f) for f in features]
+    values = values.select("*", *split).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(rule.max_passes):
+            if not moving:
+                break
+            rows = (
+                beside_models(values, features, {i: traces[i][-1].centroids for i in moving})
+                .groupBy("model", "cluster_id")
+                .agg(n.alias("n"), *means)
+                .collect()
+            )
+            for i in moving:
+                traces[i].append(_moved(traces[i][-1], [r for r in rows if r["model"] == i], features, rule))
+            moving = [i for i in moving if not all(traces[i][-1].settled)]
+    finally:
+        values.unpersist()
     return [
         KMeansModel(features, trace[-1].centroids, len(trace) - 1, i not in moving, tuple(trace))
         for i, trace in enumerate(traces)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonal.constants import SHOT_FEATURES, SHOT_SEED_ORDER, SHOT_SEED_ORDER_ALL
 from zonal.functions.vectors import squared_distance
 from zonal.operators.grouped import fit_by_group
-from zonal.operators.kmeans import beside_models, fit, fit_side_by_side, model_distances
+from zonal.operators.kmeans import beside_models, fit, fit_side_by_side
 from zonal.operators.newest import newest_rows
 from zonal.operators.seeding import TooFewPointsError, first_distinct_seeds, first_distinct_seeds_by_group
 from zonal.plans.shots import fit_points, player_points, shot_points
@@ -43,23 +43,27 @@ def zone_count_comparison(shots: DataFrame, counts: Sequence[int] = range(2, 9))
     seeds = first_distinct_seeds(points, FEATURES, SHOT_SEED_ORDER_ALL, counts[-1])
     if len(seeds) < counts[-1]:
         raise TooFewPointsError(f"need {counts[-1]} distinct points, found {len(seeds)}")
-    points = points.select(*(F.col(f).cast("double").alias(f) for f in FEATURES)).persist()
-    try:
-        models = fit_side_by_side(points, FEATURES, [seeds[:k] for k in counts])
-        a, b = (F.sqrt(F.col("near")[i]["distance"]) for i in (0, 1))
-        measured = (
-            beside_models(points, {m.k: m.centroids for m in models})
-            .select("model", F.array_sort(model_distances(FEATURES, counts[-1])).alias("near"))
-            .groupBy(F.col("model").alias("k"))
-            .agg(
-                F.size(F.collect_set(F.col("near")[0]["cluster_id"])).alias("filled"),
-                F.sum(F.col("near")[0]["distance"]).alias("sse"),
-                F.avg(F.when(b > 0, (b - a) / b).otherwise(0.0)).alias("silhouette"),
-            )
-            .collect()
+    points = points.select(*(F.col(f).cast("double").alias(f) for f in FEATURES))
+    models = fit_side_by_side(points, FEATURES, [seeds[:k] for k in counts])
+    others = (F.when(F.col("cluster_id") != j, F.col(f"d{j}")) for j in range(counts[-1]))
+    a, b = F.sqrt("distance"), F.sqrt("second")
+    measured = (
+        beside_models(points, FEATURES, {m.k: m.centroids for m in models})
+        .select("model", "cluster_id", "distance", F.least(*others).alias("second"))
+        .groupBy("model", "cluster_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("distance").alias("sse"),
+            F.sum(F.when(b > 0, (b - a) / b).otherwise(0.0)).alias("silhouette"),
+        )
+        .groupBy(F.col("model").alias("k"))
+        .agg(
+            F.count("*").alias("filled"),
+            F.sum("sse").alias("sse"),
+            (F.sum("silhouette") / F.sum("n")).alias("silhouette"),
         )
-    finally:
-        points.unpersist()
+        .collect()
+    )
     found = {row.k: row for row in measured}
     rows = [
         (m.k, m.passes, m.converged, m.k - found[m.k].filled, found[m.k].sse, found[m.k].silhouette) for m in models
