@@ -43,18 +43,18 @@ def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def stream_assign_shots(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str) -> DataFrame:
+def stream_assign_shots(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str, files_per_batch: int = 8) -> DataFrame:
     """Label arriving shots with a fixed model; exactly-once Parquet output."""
-    shots = read_arrivals(spark, arrivals, schema)
+    shots = read_arrivals(spark, arrivals, schema, files_per_batch)
     labeled = shots.select("game_id", "shot_number", "player_id", "player_name", "ingested_at", model.label().alias("cluster_id"))
     run_available(labeled.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", output))
     return spark.read.parquet(output)
 
 
-def stream_player_zone_hit_rate(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str) -> DataFrame:
+def stream_player_zone_hit_rate(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str, files_per_batch: int = 8) -> DataFrame:
     """Running n, attempts and hits per (player, zone of a fixed model)."""
     keys = ["player_name", "cluster_id"]
-    shots = read_arrivals(spark, arrivals, schema)
+    shots = read_arrivals(spark, arrivals, schema, files_per_batch)
     labeled = shots.select("player_name", "fgm", model.label().alias("cluster_id")).dropna(subset=keys)
 
     def count(batch: DataFrame) -> DataFrame:
@@ -70,19 +70,19 @@ def stream_player_zone_hit_rate(spark: SparkSession, arrivals: str, schema: T.St
 _FREQ_SCHEMA = "cluster_id int, street_code1 int, street_code2 int, street_code3 int, n bigint"
 
 
-def _count_locations(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, folder: str, then=None) -> None:
-    labeled = TK.labeled_points(read_arrivals(spark, arrivals, schema), model).select("cluster_id", *CODES)
+def _count_locations(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, folder: str, files_per_batch: int, then=None) -> None:
+    labeled = TK.labeled_points(read_arrivals(spark, arrivals, schema, files_per_batch), model).select("cluster_id", *CODES)
     sink = count_sink(lambda batch: profile.location_frequency(batch, CODES), folder, then)
     run_available(labeled.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
 
 
-def stream_ticket_location_frequency(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str) -> DataFrame:
+def stream_ticket_location_frequency(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str, files_per_batch: int = 8) -> DataFrame:
     """Running ticket counts per (cluster, location); late tickets still count."""
-    _count_locations(spark, arrivals, schema, model, checkpoint, output)
+    _count_locations(spark, arrivals, schema, model, checkpoint, output, files_per_batch)
     return read_totals(spark, output, ["cluster_id", *CODES], _FREQ_SCHEMA)
 
 
-def stream_ticket_cluster_density(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str) -> DataFrame:
+def stream_ticket_cluster_density(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str, files_per_batch: int = 8) -> DataFrame:
     """Density score per cluster, republished after every micro-batch."""
     freq_dir, dens_dir = f"{output}/frequency", f"{output}/density"
 
@@ -90,7 +90,7 @@ def stream_ticket_cluster_density(spark: SparkSession, arrivals: str, schema: T.
         freq = read_totals(spark, freq_dir, ["cluster_id", *CODES], _FREQ_SCHEMA)
         write_version(profile.density(freq), dens_dir, batch_id)
 
-    _count_locations(spark, arrivals, schema, model, checkpoint, freq_dir, publish)
+    _count_locations(spark, arrivals, schema, model, checkpoint, freq_dir, files_per_batch, publish)
     return read_latest(spark, dens_dir, "cluster_id int, tickets bigint, locations bigint, peak bigint, score double").select(
         "cluster_id", "tickets", "locations", "peak", "score"
     )
@@ -102,7 +102,7 @@ def on_time(lateness_days: int) -> F.Column:
     return F.col("ingested_at") < deadline
 
 
-def stream_daily_zone_counts(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str, lateness_days: int = 3) -> DataFrame:
+def stream_daily_zone_counts(spark: SparkSession, arrivals: str, schema: T.StructType, model: KMeansModel, checkpoint: str, output: str, lateness_days: int = 3, files_per_batch: int = 8) -> DataFrame:
     """Per game day and zone: on-time shots, on-time makes, and rows that came too late.
 
     A day closes at its deadline: a row that arrives afterwards only counts in
@@ -110,7 +110,7 @@ def stream_daily_zone_counts(spark: SparkSession, arrivals: str, schema: T.Struc
     are read and however often the job restarts.
     """
     keys = ["game_date", "cluster_id"]
-    shots = read_arrivals(spark, arrivals, schema)
+    shots = read_arrivals(spark, arrivals, schema, files_per_batch)
     labeled = shots.select(
         "game_date", "fgm", on_time(lateness_days).alias("on_time"), model.label().alias("cluster_id")
     ).dropna(subset=["cluster_id"])
@@ -134,7 +134,7 @@ def stream_current_tickets(spark: SparkSession, arrivals: str, schema: T.StructT
     return read_current(spark, output, newest, schema)
 
 
-def stream_probe_scores(spark: SparkSession, arrivals: str, schema: T.StructType, tickets: DataFrame, checkpoint: str, output: str) -> DataFrame:
+def stream_probe_scores(spark: SparkSession, arrivals: str, schema: T.StructType, tickets: DataFrame, checkpoint: str, output: str, files_per_batch: int = 8) -> DataFrame:
     """Answer arriving probes from ticket clusters fitted once beforehand.
 
     The fitted clusters are saved beside the stream's progress, so a restarted job
@@ -146,7 +146,7 @@ def stream_probe_scores(spark: SparkSession, arrivals: str, schema: T.StructType
     clusters = spark.read.parquet(versions(spark, fitted)[0][1])
     centroids = clusters.orderBy("cluster_id").select(*CODES).collect()  # k rows
     model = KMeansModel(tuple(CODES), tuple(map(tuple, centroids)))
-    probes = read_arrivals(spark, arrivals, schema)
+    probes = read_arrivals(spark, arrivals, schema, files_per_batch)
     answered = probes.select("probe_id", model.label().alias("cluster_id")).join(F.broadcast(clusters), "cluster_id", "left")
     answered = answered.select("probe_id", "cluster_id", "tickets", "locations", "peak", "score")
     progress = f"{checkpoint}/progress"
