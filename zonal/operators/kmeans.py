@@ -204,8 +204,8 @@ def beside_models(points: DataFrame, features: Sequence[str], models: Mapping[in
     on hold those to every centroid; absent ones are infinitely far away.
 
     The centroids travel as data, not as constants in the code, so that Spark compiles the
-    passes of a fit only once.  They and the distances are plain columns: that keeps the
-    code of a pass below the length up to which the JVM compiles a method to machine code.
+    passes of a fit only once.  They and the distances are plain columns, as building an array
+    of structures for every point takes longer than the distances themselves.
     """
     k = max(map(len, models.values()))
     place = lambda j, i: f"_c{j}_{i}"
