@@ -157,3 +157,30 @@ def test_a_batch_that_runs_again_changes_nothing(spark, scratch_dir):
         sink(spark.createDataFrame(batches[batch_id], schema), batch_id)
     rows = read_current(spark, scratch_dir, newest, schema).collect()
     assert {r.summons_number: r.vehicle_color for r in rows} == {1: "GY", 2: "A", 3: "WH"}
+
+
+def test_batches_are_searched_for_older_versions_only_when_merged(spark, scratch_dir):
+    schema = T.StructType([f for f in PARKING_TICKET_SCHEMA if f.name in ("summons_number", "vehicle_color", "received_at")])
+    searched = []
+
+    def newest(rows):
+        searched.append(rows.count())
+        return newest_rows(rows, ["summons_number"], "received_at")
+
+    sink = current_sink(newest, scratch_dir, schema)
+    day = lambda n: dt.datetime(2024, 1, n)
+    first = [(n, "BK", day(2)) for n in range(4)]
+    second = [(1, "GY", day(4)), (1, "WH", day(3)), (None, "RD", None)]
+    # A row that has come before, and ones without number or time.
+    third = [(None, None, day(1)), (2, "BK", day(2)), (3, "A", None)]
+    sink(spark.createDataFrame(first, schema), 0)
+    sink(spark.createDataFrame(second, schema), 1)
+    assert searched == [4]
+    current = {(0, "BK", day(2)), (1, "GY", day(4)), (2, "BK", day(2)), (3, "BK", day(2))}
+    waiting = read_current(spark, scratch_dir, newest, schema).collect()
+    assert len(waiting) == 5 and set(map(tuple, waiting)) == current | {(None, "RD", None)}
+    sink(spark.createDataFrame(third, schema), 2)
+    assert searched == [4, 7, 10]
+    merged = read_current(spark, scratch_dir, newest, schema).collect()
+    assert len(merged) == 5 and set(map(tuple, merged)) == current | {(None, None, day(1))}
+    assert searched == [4, 7, 10]

stream_current_tickets: search tickets for older versions only when merging

Symptom: Keeping the ticket table current shuffled every arriving row once when its batch was stored and again each time the stored changes were merged into the whole table.
Evidence: On 1.8 million tickets (58 MB of Parquet) the job wrote and read 1092 MB of shuffle data and took 1773 CPU seconds per GB; each batch was reduced to its latest versions, and merging did the same work over again.
Fix: A batch is now stored as it came. Older versions are dropped when changes are merged, or when they are read before that. A feed that repeats most rows more than twice within one batch stores more than before and merges more often, which can cost it more shuffling; that case was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1334 -> 1055 s, shuffle 11.04 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 4.40 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 6317 -> 5170 s, shuffle 66.26 -> 34.73 GB, spill 0.00 -> 0.36 GB, read 22.14 -> 26.45 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1311 -> 1165 s, shuffle 10.99 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 4.39 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -90,15 +90,15 @@ def read_current(spark: SparkSession, folder: str, newest: Callable[[DataFrame],
 def current_sink(newest: Callable[[DataFrame], DataFrame], folder: str, schema: T.StructType):
     """A ``foreachBatch`` function that keeps one row per key of all that has arrived.
 
-    ``newest`` picks the current rows of a table, whatever their order.  A batch writes only
-    its own; once the changes since the last whole table have as many rows as that table,
-    they are merged into the next one.  So each row is rewritten a few times in all, not in
-    every batch.
+    ``newest`` picks the current rows of a table, whatever their order.  A batch is stored as
+    it came; once the changes since the last whole table have as many rows as that table,
+    they are merged into the next one.  Only merging, and reading changes that await it, looks
+    for older versions.  So each row is shuffled a few times in all, not in every batch.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_version(newest(batch), f"{folder}/changes", batch_id)
+        write_version(batch, f"{folder}/changes", batch_id)
         whole, changes = _current_parts(spark, folder)
         size = lambda paths: spark.read.schema(schema).parquet(*paths).count() if paths else 0
         if size(changes) >= max(size(whole), 1):
