@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,6 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     not depend on the order of rows, and applying it to parts of a table first, or twice,
     changes nothing.  Each task sends at most one row per key.
     """
-    others = [c for c in rows.columns if c not in keys]
-    rank = [F.col(version).isNull(), -F.unix_micros(version)]
-    rank += [F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")) for c in others]
-    first = rows.groupBy(*keys).agg(F.min(F.struct(*(r.alias(f"r{i}") for i, r in enumerate(rank)))).alias("_row"))
-    values = {c: F.col(f"_row.r{i}.value").alias(c) for i, c in enumerate(others, 2)}
-    return first.select(*(values.get(c, F.col(c)) for c in rows.columns))
+    others = [F.col(c).asc_nulls_last() for c in rows.columns if c not in keys]
+    latest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last(), *others)
+    return rows.withColumn("_place", F.row_number().over(latest_first)).filter("_place = 1").drop("_place")
